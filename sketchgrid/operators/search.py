@@ -52,22 +52,39 @@ def filter_candidates(votes: DataFrame, threshold: float, num_grids: int) -> Dat
 def attach_distance(
     pairs: DataFrame,
     series: DataFrame,
-    query_z: DataFrame,
+    queries: DataFrame,
     query_id: str = "query_id",
     series_id: str = "series_id",
+    engine: str = "sql",
+    length: int | None = None,
 ) -> DataFrame:
-    """Add ``distance`` between the query's z and the series' z.
+    """Add ``distance`` between the z-normalised readings of query and series.
 
-    ``series``: series_id, points array<double>, mean, std (the indexed
-    version and its statistics).  ``query_z``: query_id, z.  The series' z
-    is rebuilt from its stored statistics with the same arithmetic as at
-    indexing time.
+    ``series``: series_id, points, mean, std (the indexed version and its
+    statistics); ``queries``: query_id, points, mean, std.  Both sides' z
+    are rebuilt from those statistics with the arithmetic used at indexing
+    time.  ``engine`` "arrow" computes the distances on Arrow batches.
     """
-    s = series.select(F.col("series_id").alias(series_id), "points", "mean", "std")
-    joined = pairs.join(s, series_id, "inner").join(query_z.select(query_id, F.col("z").alias("_qz")), query_id)
-    sz = z_expr(F.col("points"), F.col("mean"), F.col("std"))
-    keep = [c for c in pairs.columns]
-    return joined.select(*keep, distance_expr(F.col("_qz"), sz).alias("distance"))
+    s = series.select(
+        F.col("series_id").alias(series_id),
+        F.col("points").alias("s_points"),
+        F.col("mean").alias("s_mean"),
+        F.col("std").alias("s_std"),
+    )
+    q = queries.select(
+        F.col("query_id").alias(query_id),
+        F.col("points").alias("q_points"),
+        F.col("mean").alias("q_mean"),
+        F.col("std").alias("q_std"),
+    )
+    joined = pairs.join(s, series_id, "inner").join(q, query_id, "inner")
+    if engine == "arrow":
+        from sketchgrid.operators.vectorized import pair_distances_arrow
+
+        return pair_distances_arrow(joined, length).select(*pairs.columns, "distance")
+    qz = z_expr(F.col("q_points").cast("array<double>"), F.col("q_mean"), F.col("q_std"))
+    sz = z_expr(F.col("s_points").cast("array<double>"), F.col("s_mean"), F.col("s_std"))
+    return joined.select(*pairs.columns, distance_expr(qz, sz).alias("distance"))
 
 
 def attach_raw_distance(
@@ -104,9 +121,9 @@ def search_candidates(
     return filter_candidates(votes, threshold, num_grids)
 
 
-def rank_candidates(candidates: DataFrame, series: DataFrame, query_z: DataFrame, k: int) -> DataFrame:
+def rank_candidates(candidates: DataFrame, series: DataFrame, queries: DataFrame, k: int, **kw) -> DataFrame:
     """query_id, series_id, votes, distance, rank (top k per query)."""
-    scored = attach_distance(candidates, series, query_z)
+    scored = attach_distance(candidates, series, queries, **kw)
     ranked = top_k(scored, k)
     return ranked.select(
         "query_id", "series_id", "votes", "distance", F.col("rank").cast("int").alias("rank")

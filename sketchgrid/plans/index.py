@@ -35,6 +35,7 @@ from sketchgrid import paths
 from sketchgrid.functions.series import materialize, mean_expr, std_expr, z_expr
 from sketchgrid.functions.sketch import check_matrix, dim_names, matrix_from_table, seeded_matrix
 from sketchgrid.operators.sketching import cells_from_sketch, with_sketch
+from sketchgrid.operators.vectorized import cells_arrow
 from sketchgrid.operators.versions import input_versions
 from sketchgrid.params import SketchParams
 
@@ -45,6 +46,9 @@ LOG_DDL = "seq int, batch string, inputs array<string>"
 
 BatchHook = Callable[[str, str], None]
 
+# How per-series arithmetic runs: "arrow" (vectorised NumPy in tasks) or "sql".
+DEFAULT_ENGINE = "arrow"
+
 
 class IndexStateError(RuntimeError):
     """The index is missing, unfinished, or does not match the request."""
@@ -271,10 +275,18 @@ def index_batch(
     cells.write.mode("error").partitionBy("grid_id").parquet(paths.join(path, "cells", f"batch={token}"))
 
 
-def cells_for(series: DataFrame, params: SketchParams, matrix: list[list[float]]) -> DataFrame:
-    """Cells of indexed series that carry their stored mean and std."""
+def cells_for(series: DataFrame, params: SketchParams, matrix: list[list[float]], engine: str | None = None) -> DataFrame:
+    """Cells of indexed series that carry their stored mean and std.
+
+    ``engine`` is "arrow" (NumPy on Arrow batches, the default) or "sql"
+    (Spark array expressions); both give identical cells.
+    """
+    engine = engine or DEFAULT_ENGINE
+    s = series.select("series_id", F.col("points"), "mean", "std")
+    if engine == "arrow":
+        return cells_arrow(s, matrix, params)
     z = materialize(
-        series.select("series_id", F.col("points").cast("array<double>").alias("points"), "mean", "std"),
+        s.select("series_id", F.col("points").cast("array<double>").alias("points"), "mean", "std"),
         "z",
         z_expr(F.col("points"), F.col("mean"), F.col("std")),
     ).select("series_id", "z")

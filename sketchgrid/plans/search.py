@@ -20,12 +20,12 @@ from sketchgrid.operators.search import (
     count_votes,
     filter_candidates,
     probe_cells,
-    rank_candidates,
+    top_k,
 )
-from sketchgrid.operators.sketching import cells_from_sketch, with_stats, with_sketch, with_z
+from sketchgrid.operators.sketching import with_stats
 from sketchgrid.operators.versions import rejected_queries, searchable
 from sketchgrid.params import SketchParams, validate_search
-from sketchgrid.plans.index import SeriesIndex, cells_for
+from sketchgrid.plans.index import DEFAULT_ENGINE, SeriesIndex, cells_for
 
 
 @dataclass
@@ -36,44 +36,53 @@ class SearchSide:
     matrix: list[list[float]]
     cells: DataFrame  # series_id, grid_id, dim_1 .. dim_d
     series: DataFrame  # series_id, points array<double>, mean, std
+    engine: str = DEFAULT_ENGINE
 
     @property
     def dims(self) -> list[str]:
         return dim_names(self.params.grid_dim)
 
     @classmethod
-    def from_index(cls, index: SeriesIndex) -> "SearchSide":
-        return cls(index.params, index.matrix, index.cells(), index.series())
+    def from_index(cls, index: SeriesIndex, engine: str | None = None) -> "SearchSide":
+        return cls(index.params, index.matrix, index.cells(), index.series(), engine or DEFAULT_ENGINE)
 
     @classmethod
-    def from_series(cls, series: DataFrame, params: SketchParams, matrix: list[list[float]]) -> "SearchSide":
+    def from_series(cls, series: DataFrame, params: SketchParams, matrix: list[list[float]],
+                    engine: str | None = None) -> "SearchSide":
         """An unsaved index over usable series (series_id, points array<double>)."""
+        engine = engine or DEFAULT_ENGINE
         with_s = with_stats(series.select("series_id", F.col("points").cast("array<double>").alias("points")))
-        return cls(params, matrix, cells_for(with_s, params, matrix), with_s)
+        return cls(params, matrix, cells_for(with_s, params, matrix, engine), with_s, engine)
 
 
 @dataclass
 class QuerySide:
-    """Searchable queries with their z and cells."""
+    """Searchable queries with their statistics and cells."""
 
-    z: DataFrame  # query_id, z
-    points: DataFrame  # query_id, points array<double>
+    series: DataFrame  # query_id, points array<double>, mean, std
     cells: DataFrame  # query_id, grid_id, dim_1 .. dim_d
 
+    @property
+    def points(self) -> DataFrame:
+        return self.series.select("query_id", "points")
+
 
-def prepare_queries(queries: DataFrame, params: SketchParams, matrix: list[list[float]], validate: bool = True) -> QuerySide:
+def prepare_queries(queries: DataFrame, params: SketchParams, matrix: list[list[float]], validate: bool = True,
+                    engine: str | None = None) -> QuerySide:
     """Searchable queries (one usable version per id), normalised and cut into cells.
 
     With ``validate=False`` the input is taken as query_id, points of
     usable series already (one row per id).
     """
+    engine = engine or DEFAULT_ENGINE
     if validate:
         q = searchable(queries, params.length)
     else:
         q = queries.select("query_id", F.col("points").cast("array<double>").alias("points"))
-    qz = with_z(q, keep_points=False).select("query_id", "z")
-    cells = cells_from_sketch(with_sketch(qz, matrix), params, "query_id")
-    return QuerySide(qz, q, cells)
+    qs = with_stats(q)
+    renamed = qs.withColumnRenamed("query_id", "series_id")
+    cells = cells_for(renamed, params, matrix, engine).withColumnRenamed("series_id", "query_id")
+    return QuerySide(qs, cells)
 
 
 def collisions(side: SearchSide, qs: QuerySide) -> DataFrame:
@@ -88,10 +97,16 @@ def candidates(side: SearchSide, qs: QuerySide, threshold: float) -> DataFrame:
     return filter_candidates(votes(side, qs), threshold, side.params.num_grids)
 
 
+def scored(pairs: DataFrame, side: SearchSide, qs: QuerySide) -> DataFrame:
+    """Add the shape distance to (query_id, series_id, ...) pairs."""
+    return attach_distance(pairs, side.series, qs.series, engine=side.engine, length=side.params.length)
+
+
 def search(side: SearchSide, qs: QuerySide, threshold: float = 0.6, k: int = 10) -> DataFrame:
     """query_id, series_id, votes, distance, rank: the k nearest candidates per query."""
     validate_search(threshold, k)
-    return rank_candidates(candidates(side, qs, threshold), side.series, qs.z, k)
+    ranked = top_k(scored(candidates(side, qs, threshold), side, qs), k)
+    return ranked.select("query_id", "series_id", "votes", "distance", F.col("rank").cast("int").alias("rank"))
 
 
 def similarity_search(index: SeriesIndex, queries: DataFrame, threshold: float = 0.6, k: int = 10) -> DataFrame:
@@ -108,7 +123,7 @@ def rejected(queries: DataFrame, params: SketchParams) -> DataFrame:
 
 def scored_pairs(side: SearchSide, qs: QuerySide) -> DataFrame:
     """Every colliding pair with its votes and shape distance."""
-    return attach_distance(votes(side, qs), side.series, qs.z)
+    return scored(votes(side, qs), side, qs)
 
 
 def raw_scored_pairs(side: SearchSide, qs: QuerySide) -> DataFrame:
