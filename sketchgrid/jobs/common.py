@@ -65,6 +65,13 @@ def shared_index(
         return index
 
 
+def register_index(spark: SparkSession, folder: str, index: SeriesIndex, params: SketchParams = DEFAULT,
+                   tag: str = "seeded") -> None:
+    """Make a freshly built index the folder's shared index for later jobs."""
+    with _lock:
+        _indexes[(spark.sparkContext.applicationId, folder, params, tag)] = index.path
+
+
 def write_and_read(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Write a result to a fresh path under the work folder and read it back."""
     spark = df.sparkSession

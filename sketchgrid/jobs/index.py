@@ -20,6 +20,7 @@ def build_index(spark: SparkSession, folder: str) -> DataFrame:
     """Build an index of every listed input (seed-42 matrix, 30/2/2, length 256)."""
     path = paths.new_path(spark, "index")
     index = ix.build_index(spark, common.stored(spark, folder), common.inputs(spark, folder), path, common.DEFAULT)
+    common.register_index(spark, folder, index)
     return index.cells()
 
 
