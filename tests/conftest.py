@@ -43,3 +43,9 @@ def spark():
 def scratch(spark) -> str:
     """A fresh folder for one test's tables."""
     return tempfile.mkdtemp(prefix="case-", dir=spark.conf.get("spark.checkpoint.dir"))
+
+
+def pytest_configure(config):
+    import sys
+
+    sys.path.insert(0, os.path.dirname(__file__))
