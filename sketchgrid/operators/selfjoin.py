@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sketchgrid.functions.series import materialize
+
 
 def grid_blocks(num_grids: int, cutoff: int) -> list[list[int]]:
     """Split grids 0..G-1 into G - cutoff consecutive, near-equal blocks."""
@@ -42,7 +44,9 @@ def cell_lists(cells: DataFrame, dims: list[str], num_grids: int) -> DataFrame:
     return cells.groupBy("series_id").agg(flat.alias("cells"))
 
 
-def self_candidates(cell_list: DataFrame, num_grids: int, grid_dim: int, cutoff: int) -> DataFrame:
+def self_candidates(
+    cell_list: DataFrame, num_grids: int, grid_dim: int, cutoff: int, engine: str = "arrow"
+) -> DataFrame:
     """series_id, neighbor_id, votes for every ordered pair of distinct series
     with votes > cutoff.  ``cell_list``: series_id, cells (see :func:`cell_lists`)."""
     blocks = grid_blocks(num_grids, cutoff)
@@ -61,6 +65,10 @@ def self_candidates(cell_list: DataFrame, num_grids: int, grid_dim: int, cutoff:
     left = keyed.select("series_id", "block", "key", F.col("cells").alias("a_cells"))
     right = keyed.select(F.col("series_id").alias("neighbor_id"), "block", "key", F.col("cells").alias("b_cells"))
     pairs = left.join(right, ["block", "key"]).where(F.col("series_id") != F.col("neighbor_id"))
+    if engine == "arrow":
+        from sketchgrid.operators.vectorized import owned_pair_votes
+
+        return owned_pair_votes(pairs, blocks, grid_dim, num_grids, cutoff)
 
     def agrees(blk):
         cond = None
@@ -77,8 +85,9 @@ def self_candidates(cell_list: DataFrame, num_grids: int, grid_dim: int, cutoff:
     votes = sum(
         (F.when(agrees([g]), F.lit(1)).otherwise(F.lit(0)) for g in range(num_grids)), F.lit(0)
     ).cast("long")
-    return (
-        pairs.where(first == F.col("block"))
-        .select("series_id", "neighbor_id", votes.alias("votes"))
-        .where(F.col("votes") > F.lit(cutoff))
+    # Both figures are computed once per pair, behind a generator, so the
+    # filters below are not folded back into the join condition.
+    scored = materialize(pairs, "_s", F.struct(first.alias("owner"), votes.alias("votes")))
+    return scored.where((F.col("_s.owner") == F.col("block")) & (F.col("_s.votes") > F.lit(cutoff))).select(
+        "series_id", "neighbor_id", F.col("_s.votes").alias("votes")
     )

@@ -239,3 +239,42 @@ def nearest_block(
     return series.select("series_id", "points", "mean", "std").mapInArrow(
         run, "query_id bigint, series_id bigint, distance double"
     )
+
+
+def owned_pair_votes(
+    pairs: DataFrame, blocks: list[list[int]], grid_dim: int, num_grids: int, cutoff: int
+) -> DataFrame:
+    """Votes of pairs found by block key, kept once and only above the cutoff.
+
+    ``pairs``: series_id, neighbor_id, block, a_cells, b_cells (each the G x d
+    cell coordinates of one series).  A pair is kept from the first block in
+    which all its cells agree; votes count the grids whose cells agree.
+    """
+    length = num_grids * grid_dim
+    schema = pa.schema(
+        [pa.field("series_id", pa.int64()), pa.field("neighbor_id", pa.int64()), pa.field("votes", pa.int64())]
+    )
+
+    def run(batches):
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            a = _matrix_rows(b, "a_cells", length)
+            c = _matrix_rows(b, "b_cells", length)
+            eq = (a == c).reshape(len(a), num_grids, grid_dim).all(axis=2)
+            votes = eq.sum(axis=1)
+            owner = np.full(len(a), -1, dtype=np.int64)
+            for i in range(len(blocks) - 1, -1, -1):
+                owner = np.where(eq[:, blocks[i]].all(axis=1), i, owner)
+            block = b.column(b.schema.get_field_index("block")).to_numpy(zero_copy_only=False)
+            keep = (owner == block) & (votes > cutoff)
+            sid = b.column(b.schema.get_field_index("series_id")).to_numpy(zero_copy_only=False)
+            nid = b.column(b.schema.get_field_index("neighbor_id")).to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sid[keep], pa.int64()), pa.array(nid[keep], pa.int64()), pa.array(votes[keep], pa.int64())],
+                schema=schema,
+            )
+
+    return pairs.select("series_id", "neighbor_id", "block", "a_cells", "b_cells").mapInArrow(
+        run, "series_id bigint, neighbor_id bigint, votes bigint"
+    )
