@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the jobs return, used by the tests.
+"""Expected-result SQL (DuckDB) stating what the jobs return, used by the tests.
 
 Each constant is a complete query over tables registered as views under
 their own names (stored_series, query_series, series_inputs,

@@ -57,6 +57,22 @@ def sketch_series(df: DataFrame, matrix: list[list[float]], id_col: str = "serie
     return with_sketch(with_z(df.select(id_col, "points")), matrix).select(id_col, "sketch")
 
 
+def split_sketch(df: DataFrame, params: SketchParams, id_col: str = "series_id") -> DataFrame:
+    """id_col, grid_id, values: the d consecutive sketch values each grid owns.
+
+    Grid k (from 0) takes sketch values k*d .. k*d+d-1; groups never overlap
+    and every grid gets exactly d values (d must divide the sketch size).
+    """
+    d = params.grid_dim
+    groups = F.array(
+        *[
+            F.struct(F.lit(k).alias("grid_id"), F.slice("sketch", k * d + 1, d).alias("values"))
+            for k in range(params.num_grids)
+        ]
+    )
+    return df.select(id_col, F.inline(groups))
+
+
 def cells_from_sketch(df: DataFrame, params: SketchParams, id_col: str = "series_id") -> DataFrame:
     """id_col, grid_id int, dim_1 .. dim_d bigint: one row per grid."""
     dims = dim_names(params.grid_dim)

@@ -126,14 +126,15 @@ def read_manifest_lines(spark: SparkSession, path: str, format: str = "parquet")
 
 
 def read_manifest_text(spark: SparkSession, path: str) -> DataFrame:
-    """A plain-text manifest, one input per line, numbered from 0 in file order.
+    """A plain-text manifest, one input per line: line_no, line.
 
-    Numbering uses Spark's index of each line within its file split, so it
-    stays distributed; order across files follows the file listing.
+    line_no grows with the position in the file (and with the file's place
+    in the listing when ``path`` holds several), which is all the build
+    order needs; numbers need not be consecutive.  No extra job runs.
     """
-    lines = spark.read.text(path)
-    rdd = lines.rdd.zipWithIndex().map(lambda r: (int(r[1]), r[0]["value"]))
-    return spark.createDataFrame(rdd, MANIFEST_SCHEMA)
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )
 
 
 def trim_line(line) -> "F.Column":

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared row for row with DuckDB on the
+"""Every job with expected-result SQL, compared row for row with DuckDB on the
 small table sets, including the odd one (nulls, repeats, repeated keys)."""
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ FOLDERS = ["odd", "sf0.001"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, name, job, sql):
     path = os.path.join(data_dir, folder)
     assert_same(job(spark, path), duck(path), sql)
 

@@ -7,6 +7,7 @@ each case stays readable.
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -169,3 +170,13 @@ def test_given_matrix_is_checked_and_stored(spark, scratch):
     given = [[1.0 if (i + j) % 3 else -1.0 for i in range(8)] for j in range(6)]
     index = ix.build_index(spark, stored, inputs, paths.join(scratch, "g"), PARAMS, matrix=given)
     assert ix.open_index(spark, index.path).matrix == given
+
+
+def test_plain_text_manifest_keeps_file_order(spark, scratch):
+    from sketchgrid.sources.series import read_manifest_text
+
+    path = os.path.join(scratch, "manifest.txt")
+    with open(path, "w") as f:
+        f.write("in/b\n  in/a\t\n\nin/b\r\nin/c\n")
+    inputs = listed_inputs(read_manifest_text(spark, path)).orderBy("first_line_no").collect()
+    assert [(r["input_name"], r["times_listed"]) for r in inputs] == [("in/b", 2), ("in/a", 1), ("in/c", 1)]

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force, exact round
+"""Jobs without expected-result SQL, checked against brute force, exact round
 trips or their stated error bounds."""
 
 from __future__ import annotations

@@ -74,6 +74,14 @@ def test_sketch_values(spark):
     assert [round(v, 6) for v in got[6]] == [-4.0, 0.0, -2.0, 2.0]
 
 
+def test_split_sketch_gives_each_grid_its_values(spark):
+    from sketchgrid.operators.sketching import split_sketch
+
+    df = spark.createDataFrame([(7, [1.0, 2.0, 3.0, 4.0])], "series_id bigint, sketch array<double>")
+    got = sorted((r["grid_id"], list(r["values"])) for r in split_sketch(df, PARAMS).collect())
+    assert got == [(0, [1.0, 2.0]), (1, [3.0, 4.0])]
+
+
 def test_ties_go_to_the_smaller_series_id(spark):
     side, qs = _sides(spark, "arrow")
     rows = search(side, qs, 0.4, 1).where(F.col("query_id") == 100).collect()

@@ -1,4 +1,7 @@
-"""Streaming jobs on small files written here, with a restart in between."""
+"""Streaming jobs on small files written here, with a restart in between.
+
+The series are made-up random walks for these tests.
+"""
 
 from __future__ import annotations
 
