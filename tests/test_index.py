@@ -180,3 +180,29 @@ def test_plain_text_manifest_keeps_file_order(spark, scratch):
         f.write("in/b\n  in/a\t\n\nin/b\r\nin/c\n")
     inputs = listed_inputs(read_manifest_text(spark, path)).orderBy("first_line_no").collect()
     assert [(r["input_name"], r["times_listed"]) for r in inputs] == [("in/b", 2), ("in/a", 1), ("in/c", 1)]
+
+
+def test_readers_refuse_missing_or_mistyped_columns(spark, scratch):
+    from sketchgrid.sources.series import read_series
+
+    no_points = os.path.join(scratch, "no_points")
+    spark.createDataFrame([(1, "in/a")], "series_id bigint, input_name string").write.parquet(no_points)
+    with pytest.raises(ValueError):
+        read_series(spark, no_points)
+    text_points = os.path.join(scratch, "text_points")
+    spark.createDataFrame([(1, "in/a", "1,2,3")], "series_id bigint, input_name string, points string").write.parquet(
+        text_points
+    )
+    with pytest.raises(ValueError):
+        read_series(spark, text_points)
+
+
+def test_listed_input_must_exist(spark):
+    from sketchgrid.sources.series import read_manifest_series
+
+    stored, _ = tables(spark)
+    manifest = spark.createDataFrame([(0, "in/a"), (1, "in/missing")], "line_no bigint, line string")
+    with pytest.raises(FileNotFoundError):
+        read_manifest_series(manifest, stored)
+    ok = spark.createDataFrame([(0, "in/c"), (1, " in/c ")], "line_no bigint, line string")
+    assert read_manifest_series(ok, stored).count() == 2 * stored.where(F.col("input_name") == "in/c").count()
