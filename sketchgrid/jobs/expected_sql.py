@@ -375,3 +375,26 @@ all_series AS (SELECT CASE WHEN id % 25 = 0 THEN 'q' ELSE 's' END AS side, id, p
     + """
 SELECT * FROM result"""
 )
+
+SUPERSEDED_VERSIONS_SQL = "WITH " + ",".join([_INPUTS, _STORED_VERSIONS]) + """,
+lost AS (
+    SELECT series_id AS id, input_name, list_transform(points, lambda x: x::DOUBLE) AS pts
+    FROM (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY first_line_no) AS rn FROM good_versions)
+    WHERE rn > 1
+),
+all_series AS (
+    SELECT 'q' AS side, id, input_name, pts FROM lost
+    UNION ALL
+    SELECT 's' AS side, id, input_name, pts FROM indexed
+),
+stats AS (
+    SELECT side, id, input_name, pts, mean,
+           sqrt(list_reduce(list_transform(pts, lambda x: (x - mean) * (x - mean)), lambda a, b: a + b) / 256) AS std
+    FROM (SELECT *, list_reduce(pts, lambda a, b: a + b) / 256 AS mean FROM all_series)
+),
+zs AS (SELECT *, list_transform(pts, lambda x: (x - mean) / std) AS z FROM stats)
+SELECT q.id AS series_id, q.input_name, s.input_name AS indexed_input,
+       sqrt(list_reduce(list_transform(q.z, lambda x, i: (s.z[i] - x) * (s.z[i] - x)), lambda a, b: a + b)) AS distance,
+       sqrt(list_reduce(list_transform(q.pts, lambda x, i: (s.pts[i] - x) * (s.pts[i] - x)), lambda a, b: a + b))
+           AS raw_distance
+FROM zs q JOIN zs s ON q.side = 'q' AND s.side = 's' AND q.id = s.id"""

@@ -37,6 +37,7 @@ CASES = [
     ("validate_queries", series.validate_queries, X.REJECTED_QUERIES_SQL),
     ("duplicate_id_report", series.duplicate_id_report, X.DUPLICATE_IDS_SQL),
     ("input_inventory", series.input_inventory, X.INPUT_INVENTORY_SQL),
+    ("superseded_versions", series.superseded_versions, X.SUPERSEDED_VERSIONS_SQL),
     ("exact_knn", neighbours.exact_knn, X.EXACT_KNN_SQL),
     ("search_recall", neighbours.search_recall, X.SEARCH_RECALL_SQL),
     ("self_similarity_join", neighbours.self_similarity_join, X.SELF_SIMILARITY_SQL),
