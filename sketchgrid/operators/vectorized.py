@@ -183,17 +183,28 @@ def pair_distances_arrow(
 
 def _topk_block(dist: np.ndarray, sids: np.ndarray, k: int):
     """Per column of ``dist`` (rows = series, cols = queries), the k smallest
-    distances with ties broken by the smaller series id: (row idx, col idx)."""
+    distances with ties broken by the smaller series id: (row idx, col idx).
+
+    A partial partition finds each column's k-th distance; only rows at or
+    below it (ties included) are sorted exactly.
+    """
     rows, cols = dist.shape
     kk = min(k, rows)
+    kth = np.partition(dist, kk - 1, axis=0)[kk - 1]
     out_r, out_c = [], []
     for c in range(cols):
-        order = np.lexsort((sids, dist[:, c]))[:kk]
+        idx = np.nonzero(dist[:, c] <= kth[c])[0]
+        order = idx[np.lexsort((sids[idx], dist[idx, c]))[:kk]]
         out_r.append(order)
-        out_c.append(np.full(kk, c, dtype=np.int64))
+        out_c.append(np.full(len(order), c, dtype=np.int64))
     return np.concatenate(out_r), np.concatenate(out_c)
 
 
+# Queries compared at once inside a task: bounds the distance matrix to
+# (Arrow batch rows) x QUERY_CHUNK doubles.
+QUERY_CHUNK = 256
+
+
 def nearest_block(
     series: DataFrame,
     query_ids: np.ndarray,
@@ -225,16 +236,22 @@ def nearest_block(
             mean = b.column(b.schema.get_field_index("mean")).to_numpy(zero_copy_only=False)
             std = b.column(b.schema.get_field_index("std")).to_numpy(zero_copy_only=False)
             z = (x - mean[:, None]) / std[:, None]
-            acc = np.zeros((z.shape[0], qz.shape[0]), dtype=np.float64)
-            for i in range(length):
-                diff = z[:, i][:, None] - qz[None, :, i]
-                acc += diff * diff
-            dist = np.sqrt(acc)
-            r, c = _topk_block(dist, sids, k)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(qids[c], pa.int64()), pa.array(sids[r], pa.int64()), pa.array(dist[r, c], pa.float64())],
-                schema=schema,
-            )
+            for start in range(0, len(qids), QUERY_CHUNK):
+                qc = qz[start : start + QUERY_CHUNK]
+                acc = np.zeros((z.shape[0], qc.shape[0]), dtype=np.float64)
+                for i in range(length):
+                    diff = z[:, i][:, None] - qc[None, :, i]
+                    acc += diff * diff
+                dist = np.sqrt(acc)
+                r, c = _topk_block(dist, sids, k)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(qids[start + c], pa.int64()),
+                        pa.array(sids[r], pa.int64()),
+                        pa.array(dist[r, c], pa.float64()),
+                    ],
+                    schema=schema,
+                )
 
     return series.select("series_id", "points", "mean", "std").mapInArrow(
         run, "query_id bigint, series_id bigint, distance double"

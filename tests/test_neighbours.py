@@ -138,3 +138,15 @@ def test_readers_keep_every_row(spark, data_dir):
     assert {r["input_name"]: r["count"] for r in got} == want
     typed = series.read_series(spark, folder).schema
     assert typed["points"].dataType.simpleString() == "array<double>"
+
+
+def test_block_top_k_breaks_ties_by_series_id():
+    from sketchgrid.operators.vectorized import _topk_block
+
+    rng = np.random.default_rng(7)
+    dist = rng.integers(0, 4, size=(50, 6)).astype(float)  # many exact ties
+    sids = rng.permutation(1000)[:50]
+    r, c = _topk_block(dist, sids, 5)
+    for col in range(6):
+        want = sorted(range(50), key=lambda i: (dist[i, col], sids[i]))[:5]
+        assert list(r[c == col]) == want
