@@ -5,6 +5,9 @@ inputs, seed-42 matrix, sketch size 30, grid dimension 2, cell size 2)."""
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,7 +135,8 @@ def search_with_given_matrix(spark: SparkSession, folder: str) -> DataFrame:
         raise ValueError(f"projection matrix has {n_rows} rows, expected {p.sketch_size}")
     matrix = matrix_from_table(table)
     check_matrix(matrix, p.sketch_size, p.length)
-    index = common.shared_index(spark, folder, p, matrix, tag="given:" + str(hash(str(matrix))))
+    tag = "given:" + hashlib.sha256(json.dumps(matrix).encode()).hexdigest()
+    index = common.shared_index(spark, folder, p, matrix, tag=tag)
     return common.write_and_read(_search(spark, folder, common.THRESHOLD, common.K, index), "search-given")
 
 
