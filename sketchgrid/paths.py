@@ -41,7 +41,8 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names a folder every executor can reach.  When
     a local session leaves it unset, a fresh folder under the system's
-    temporary directory is created and registered, for local runs only.
+    temporary directory is created and registered as the checkpoint folder,
+    for local runs only.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
@@ -49,7 +50,9 @@ def work_dir(spark: SparkSession) -> str:
         d = jdir.get() if jdir.isDefined() else None
     if not d:
         d = tempfile.mkdtemp(prefix="sketchgrid-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    elif not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(d)
     return d
 
