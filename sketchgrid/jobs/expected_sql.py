@@ -261,7 +261,7 @@ SELECT q.id AS query_id,
 FROM searchable q""",
 )
 
-SELF_SIMILARITY_SQL = _WITH_SEARCH + """,
+_SELF_CTES = """,
 self_votes AS (
     SELECT a.id AS series_id, b.id AS neighbor_id, count(*)::BIGINT AS votes
     FROM cells a JOIN cells b ON a.grid_id = b.grid_id AND a.dim_1 = b.dim_1 AND a.dim_2 = b.dim_2
@@ -278,9 +278,43 @@ self_scored AS (
 ),
 self_ranked AS (
     SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY distance, neighbor_id) AS rank FROM self_scored
-)
+)"""
+
+SELF_SIMILARITY_SQL = _WITH_SEARCH + _SELF_CTES + """
 SELECT series_id, neighbor_id, votes, distance, rank::INTEGER AS rank FROM self_ranked WHERE rank <= 10"""
 
+# Components by reachability: every (node, label) pair of a component, then
+# the smallest label per node.  Fine for small test tables only.
+_COMPONENTS = """,
+edges AS (SELECT a, b FROM links UNION SELECT b AS a, a AS b FROM links),
+reach(node, label) AS (
+    SELECT a, a FROM edges
+    UNION
+    SELECT e.b, r.label FROM reach r JOIN edges e ON r.node = e.a
+),
+comp AS (SELECT node, min(label) AS component_id FROM reach GROUP BY node)
+SELECT node AS series_id, component_id, count(*) OVER (PARTITION BY component_id)::BIGINT AS size FROM comp"""
+
+SIMILARITY_COMPONENTS_SQL = (
+    _WITH_SEARCH.replace("WITH ", "WITH RECURSIVE ", 1)
+    + _SELF_CTES
+    + """,
+links AS (SELECT series_id AS a, neighbor_id AS b FROM self_ranked WHERE rank <= 10)"""
+    + _COMPONENTS
+)
+
+NEAR_DUPLICATE_GROUPS_SQL = (
+    _WITH_SEARCH.replace("WITH ", "WITH RECURSIVE ", 1)
+    + """,
+links AS (
+    SELECT x.id AS a, y.id AS b
+    FROM zs x JOIN zs y ON x.side = 's' AND y.side = 's' AND x.id < y.id
+    WHERE sqrt(list_reduce(list_transform(x.z, lambda v, i: (y.z[i] - v) * (y.z[i] - v)), lambda p, q: p + q))
+          <= 0.001
+)"""
+    + _COMPONENTS.replace("component_id", "group_id")
+)
+
 PARSE_MANIFEST_SQL = "WITH " + _INPUTS + """,
 sizes AS (SELECT input_name, count(*) AS stored_rows FROM stored_series GROUP BY input_name)
 SELECT i.input_name, i.first_line_no, i.times_listed::BIGINT AS times_listed,

@@ -41,6 +41,8 @@ CASES = [
     ("exact_knn", neighbours.exact_knn, X.EXACT_KNN_SQL),
     ("search_recall", neighbours.search_recall, X.SEARCH_RECALL_SQL),
     ("self_similarity_join", neighbours.self_similarity_join, X.SELF_SIMILARITY_SQL),
+    ("similarity_components", neighbours.similarity_components, X.SIMILARITY_COMPONENTS_SQL),
+    ("near_duplicate_groups", neighbours.near_duplicate_groups, X.NEAR_DUPLICATE_GROUPS_SQL),
     ("user_activity_lookalikes", lookalikes.user_activity_lookalikes, X.ACTIVITY_LOOKALIKES_SQL),
     ("embedding_neighbours", lookalikes.embedding_neighbours, X.EMBEDDING_NEIGHBOURS_SQL),
 ]
