@@ -432,3 +432,73 @@ SELECT q.id AS series_id, q.input_name, s.input_name AS indexed_input,
        sqrt(list_reduce(list_transform(q.pts, lambda x, i: (s.pts[i] - x) * (s.pts[i] - x)), lambda a, b: a + b))
            AS raw_distance
 FROM zs q JOIN zs s ON q.side = 'q' AND s.side = 's' AND q.id = s.id"""
+
+# Cell sizes 2, 4, 8, 16 x thresholds 0.1 .. 1.0: candidates and mean recall@10.
+CELL_SIZE_SWEEP_SQL = _WITH_SEARCH + """,
+sizes AS (SELECT * FROM (VALUES (2), (4), (8), (16)) s(cell_size)),
+sweep_thresholds AS (
+    SELECT * FROM (VALUES (0.1, 1), (0.2, 3), (0.3, 4), (0.4, 6), (0.5, 7),
+                          (0.6, 9), (0.7, 10), (0.8, 12), (0.9, 13), (1.0, 15)) t(threshold, cutoff)
+),
+gq AS (
+    SELECT s.cell_size, v.side, v.id, v.j,
+           trunc(v.v / s.cell_size)::BIGINT - CASE WHEN v.v < 0 THEN 1 ELSE 0 END AS q
+    FROM sketch_values v CROSS JOIN sizes s
+),
+gcells AS (
+    SELECT cell_size, side, id, (j // 2)::INTEGER AS grid_id,
+           max(CASE WHEN j % 2 = 0 THEN q END) AS dim_1, max(CASE WHEN j % 2 = 1 THEN q END) AS dim_2
+    FROM gq GROUP BY cell_size, side, id, j // 2
+),
+gvotes AS (
+    SELECT q.cell_size, q.id AS query_id, s.id AS series_id, count(*) AS votes
+    FROM gcells q JOIN gcells s
+      ON q.cell_size = s.cell_size AND q.grid_id = s.grid_id AND q.dim_1 = s.dim_1 AND q.dim_2 = s.dim_2
+    WHERE q.side = 'q' AND s.side = 's'
+    GROUP BY q.cell_size, q.id, s.id
+),
+gscored AS (
+    SELECT v.*, sqrt(list_reduce(list_transform(qz.z, lambda x, i: (sz.z[i] - x) * (sz.z[i] - x)),
+                                 lambda a, b: a + b)) AS distance
+    FROM gvotes v
+    JOIN zs qz ON qz.side = 'q' AND qz.id = v.query_id
+    JOIN zs sz ON sz.side = 's' AND sz.id = v.series_id
+),
+granked AS (
+    SELECT v.cell_size, t.threshold, v.query_id, v.series_id,
+           row_number() OVER (PARTITION BY v.cell_size, t.threshold, v.query_id ORDER BY v.distance, v.series_id) AS rnk
+    FROM gscored v JOIN sweep_thresholds t ON v.votes > t.cutoff
+),
+all_pairs AS (
+    SELECT q.id AS query_id, s.id AS series_id,
+           sqrt(list_reduce(list_transform(q.z, lambda x, i: (s.z[i] - x) * (s.z[i] - x)), lambda a, b: a + b))
+               AS distance
+    FROM zs q JOIN zs s ON q.side = 'q' AND s.side = 's'
+),
+truth AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance, series_id) AS rank FROM all_pairs
+    ) WHERE rank <= 10
+),
+truth_sizes AS (SELECT query_id, count(*) AS n FROM truth GROUP BY query_id),
+hits AS (
+    SELECT g.cell_size, g.threshold, g.query_id, count(*) AS f
+    FROM granked g JOIN truth e ON e.query_id = g.query_id AND e.series_id = g.series_id
+    WHERE g.rnk <= 10
+    GROUP BY g.cell_size, g.threshold, g.query_id
+),
+recall_sums AS (
+    SELECT h.cell_size, h.threshold, sum(h.f / ts.n) AS rs
+    FROM hits h JOIN truth_sizes ts USING (query_id) GROUP BY h.cell_size, h.threshold
+),
+counts AS (
+    SELECT v.cell_size, t.threshold, count(*) AS candidates
+    FROM gscored v JOIN sweep_thresholds t ON v.votes > t.cutoff GROUP BY v.cell_size, t.threshold
+)
+SELECT s.cell_size::INTEGER AS cell_size, t.threshold::DOUBLE AS threshold, t.cutoff::INTEGER AS cutoff,
+       coalesce(c.candidates, 0)::BIGINT AS candidates,
+       CASE WHEN (SELECT count(*) FROM searchable) = 0 THEN NULL
+            ELSE coalesce(r.rs, 0) / (SELECT count(*) FROM searchable) END::DOUBLE AS mean_recall
+FROM sizes s CROSS JOIN sweep_thresholds t
+LEFT JOIN counts c ON c.cell_size = s.cell_size AND c.threshold = t.threshold
+LEFT JOIN recall_sums r ON r.cell_size = s.cell_size AND r.threshold = t.threshold"""

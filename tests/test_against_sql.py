@@ -40,6 +40,7 @@ CASES = [
     ("superseded_versions", series.superseded_versions, X.SUPERSEDED_VERSIONS_SQL),
     ("exact_knn", neighbours.exact_knn, X.EXACT_KNN_SQL),
     ("search_recall", neighbours.search_recall, X.SEARCH_RECALL_SQL),
+    ("cell_size_sweep", neighbours.cell_size_sweep, X.CELL_SIZE_SWEEP_SQL),
     ("self_similarity_join", neighbours.self_similarity_join, X.SELF_SIMILARITY_SQL),
     ("similarity_components", neighbours.similarity_components, X.SIMILARITY_COMPONENTS_SQL),
     ("near_duplicate_groups", neighbours.near_duplicate_groups, X.NEAR_DUPLICATE_GROUPS_SQL),
