@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,22 +39,22 @@ def join(*parts: str) -> str:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    On a cluster this setting names a folder every executor can reach.  When
-    a local session leaves it unset, a fresh folder under the system's
-    temporary directory is created and registered as the checkpoint folder,
-    for local runs only.
+    On a cluster this setting must name a folder that every executor can
+    reach.  Only a local session may leave it unset: a fresh folder under the
+    system's temporary directory then becomes its checkpoint folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        d = jdir.get() if jdir.isDefined() else None
-    if not d:
-        d = tempfile.mkdtemp(prefix="sketchgrid-")
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext._jsc.sc().getCheckpointDir().get()
-    elif not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(d)
-    return d
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    registered = context._jsc.sc().getCheckpointDir()
+    if not folder and registered.isDefined():
+        return registered.get()
+    if not folder:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+        folder = tempfile.mkdtemp(prefix="sketchgrid-")
+    if not registered.isDefined():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def new_path(spark: SparkSession, name: str) -> str:
@@ -62,11 +62,12 @@ def new_path(spark: SparkSession, name: str) -> str:
     return join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for use with local tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the work folder and read it back.
 
+    This cuts the lineage, survives lost executors, and gives the planner the
+    table's real size.
+    """
+    path = new_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
