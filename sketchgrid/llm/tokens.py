@@ -21,6 +21,7 @@ from __future__ import annotations
 import io
 import os
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +48,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        # How the tokenizer spells each letter of Latin-1 in its bytes.
+        letters = [c for c in map(chr, range(256)) if c.isalpha()]
+        self.spelled = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code)
         self.most_pieces, self.known = most_pieces, {"": b""}
 
     def encode(self, text: str) -> bytes:
         pieces = text.replace("\n", " ").split(" ")
-        new = set(pieces) - self.known.keys()
+        new = {p for p in set(pieces) if p not in self.known}
         if new:
             if len(self.known) > self.most_pieces:
                 self.known = {"": b""}
@@ -65,14 +70,15 @@ class WordEncoder:
         for p in pieces:
             head = p.rstrip(MARKS)
             parts[p] = (head, p[len(head):]) if head[-1:].isalnum() else (p,)
-        units = list({u for ps in parts.values() for u in ps} - self.known.keys())
-        # A plain ASCII word is one unit for the tokenizer's model once it is lower-cased.
-        model, words = self.tokenizer.model, [u for u in units if u.isascii() and u.isalpha()]
+        units = {u for ps in parts.values() for u in ps if u not in self.known}
+        # A word of Latin-1 letters is one unit for the model once it is lower-cased and spelled in bytes.
+        words = {u for u in units if u.isalpha() and max(u) < "\u0100"}
+        model, spelled, known = self.tokenizer.model, self.spelled, self.known
         for w in words:
-            self.known[w] = np.array([t.id for t in model.tokenize(w.lower())], dtype=self.dtype).tobytes()
-        rest = [u for u in units if u not in self.known]
+            known[w] = array(self.code, [t.id for t in model.tokenize(w.lower().translate(spelled))]).tobytes()
+        rest = list(units - words)
         for u, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[u] = np.array(e.ids, dtype=self.dtype).tobytes()
+            known[u] = array(self.code, e.ids).tobytes()
         self.known.update({p: b"".join(self.known[u] for u in ps) for p, ps in parts.items()})
 
 
@@ -174,7 +180,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
 
     def write(batches):
         encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
-        end, width = np.array([end_id], dtype=encoder.dtype).tobytes(), np.dtype(encoder.dtype).itemsize
+        end, width = np.array([end_id], dtype=encoder.dtype).tobytes(), encoder.dtype.itemsize
         rows = ((i, t) for b in batches for i, t in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()))
         row, number = next(rows, None), 0
         while row:

@@ -12,7 +12,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 DOCS = "doc_id long, text string, start string, n_tokens int"
 # Made-up texts with odd characters, marks and spaces.
 TEXTS = ["Plain words, and more.", "", None, "it's DON'T we'll '' 's", "ÀÉ ñandú—x… über-cool!!", "<|endoftext|> a<|startoftext|>b.", "a b\tc\x1cd\r\n e f",
-         "12,345.67 ½ Ⅷ ４ x²", "é ́a ΑΣ ΑΣ. ΌΣΟΣ", "漢字かな交じり文。 한국어", "(((a))) $5.00 \"q\" &amp;", " .,;. a.,b ", "word " * 30_000]
+         "12,345.67 ½ Ⅷ ４ x²", "é ́a ΑΣ ΑΣ. ΌΣΟΣ", "漢字かな交じり文。 한국어", "ªº µm ßÿ ÀÁÂÃÄÅÆÇÈÉÊË ÌÍÎÏÐÑÒÓÔÕÖ ØÙÚÛÜÝÞ Ÿ İI", "(((a))) $5.00 \"q\" &amp;", " .,;. a.,b ", "word " * 30_000]
 
 
 def expected(text: str | None) -> list[int]:
