@@ -68,6 +68,10 @@ LABELLED = """
 1 15 0.5 30 0.0 20 0.1 1
 1 4 0.0 2 1.0 9 0.0 1
 1 1 1.0 0 0.0 0 0.0 1
+0 2 1.0 0 0.0 60 0.0 0
+0 8 0.9 0 0.0 40 0.0 0
+0 3 1.0 80 0.0 0 0.0 0
+0 5 1.0 45 0.0 70 0.0 0
 0 2 1.0 1 1.0 3 1.0 0
 0 3 1.0 2 1.0 40 0.0 0
 0 6 0.9 3 1.0 5 1.0 0

@@ -92,9 +92,9 @@ def best_limit(scored: DataFrame) -> float:
     missed = np.concatenate(([0], np.cumsum(yes))) / yes.sum()
     passed = 1 - np.concatenate(([0], np.cumsum(no))) / no.sum()
     errors = missed + passed
-    best = np.flatnonzero(errors <= errors.min() + 1e-12)
-    edges = np.array([rows[0]["bin"] - 0.01, *[r["bin"] for r in rows]]) + 0.005
-    return float(edges[best].mean())
+    bins = np.array([r["bin"] for r in rows])
+    between = np.concatenate(([bins[0] - 0.01], (bins[1:] + bins[:-1]) / 2, [bins[-1] + 0.01]))
+    return float(between[errors <= errors.min() + 1e-12].mean())
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], length: int = 6) -> DataFrame:
