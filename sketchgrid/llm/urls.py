@@ -68,7 +68,9 @@ def gram_scores(train: DataFrame, asked: DataFrame, length: int, prior: float =
                                                             lambda k: F.substr("gram", F.lit(length + 1) - k))).alias("end"))
     ends = paths.save_table(ends.groupBy("end").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")), "url-counts")
     before = F.substr("end", F.lit(1), F.length("end") - 1)
-    contexts = ends.groupBy(before.alias("context")).agg(F.sum("yes").alias("yes_all"), F.sum("no").alias("no_all"))
+    # Written out, so that the join can split the empty context, which every sequence has.
+    contexts = paths.save_table(
+        ends.groupBy(before.alias("context")).agg(F.sum("yes").alias("yes_all"), F.sum("no").alias("no_all")), "url-contexts")
 
     parts = asked.select("gram", F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(length)),
                                                           lambda k: F.substr("gram", F.lit(length + 1) - k))).alias("order", "end"))
