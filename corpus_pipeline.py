@@ -42,11 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    mixed = mixing.mix_sources(docs).where(F.col("doc_id").isNotNull())
-    copies = mixed.groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").alias("_copies"))
-    copies = paths.save_table(copies.where(F.col("_copies") > 0), "mix-copies")
-    repeated = docs.join(copies, docs["doc_id"] == copies["_taken"])
-    return repeated.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    return mixing.take_mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

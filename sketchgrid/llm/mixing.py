@@ -24,7 +24,7 @@ of it, so that no task sees a whole source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sketchgrid import paths
@@ -73,11 +73,16 @@ def block_quotas(sources: DataFrame, blocks_per_source: int = 1000, shards: int
     return per_shard.groupBy("source_id", "block_words").agg(F.array(*[upto(s) for s in range(shards)]).alias("ends"))
 
 
+def _draw(seed: int) -> Column:
+    """A document's random place in the order of its source, never negative."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
+
+
 def mix_sources(docs: DataFrame, weights=(5, 2, 1), most_repeats: int = 3, blocks_per_source: int = 1000,
                 shards: int = 16, seed: int = 42) -> DataFrame:
-    """doc_id, source, size, source_size, target, copies, taken and shards for every document.
+    """doc_id, source, size, source_size, target, draw, copies, taken and shards for every document.
 
-    ``copies`` says how often the mix takes the document, ``taken`` how many
+    ``draw`` orders the documents of a source, ``copies`` says how often the mix takes the document, ``taken`` how many
     words that makes, and ``shards`` into which shards the copies go.
     ``docs`` needs doc_id, text and source.  Null and empty texts have size 0.
     Repeated rows are separate documents, and null is a source of its own.
@@ -88,8 +93,7 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), most_repeats: int = 3, block
     quotas = block_quotas(targets, blocks_per_source, shards)
     plan = paths.save_table(targets.join(quotas, "source_id", "left"), "mix-quotas")
 
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    rows = sized.withColumn("draw", draw).withColumn("slice", F.shiftrightunsigned("draw", 64 - SLICE_BITS))
+    rows = sized.withColumn("draw", _draw(seed)).withColumn("slice", F.shiftright("draw", 63 - SLICE_BITS))
     rows = rows.join(plan.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))).drop("named")
     earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     slices = rows.groupBy("source_id", "slice").agg(F.sum("size").alias("words"))
@@ -104,4 +108,20 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), most_repeats: int = 3, block
     into = F.filter(F.transform(blocks, shard), lambda s: s < shards)
     into = F.when(F.col("ends").isNotNull(), into).otherwise(F.array().cast("array<int>"))
     return placed.withColumn("shards", into).withColumn("copies", F.size("shards")).select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "shards")
+        "doc_id", "source", "size", "source_size", "target", "draw", "copies", (F.col("copies") * F.col("size")).alias("taken"), "shards")
+
+
+def take_mix(docs: DataFrame, seed: int = 42, **options) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it.
+
+    In a source's order the documents up to some place are taken once more than
+    those after it.  So that place and the number of copies are all that the
+    texts need to meet, and they are not shuffled.
+    """
+    last = mix_sources(docs, seed=seed, **options).groupBy("source", "copies").agg(F.max("draw").alias("last"))
+    cuts = last.groupBy(F.col("source").alias("_source")).agg(
+        F.min("copies").alias("_least"), F.max("copies").alias("_most"), F.max_by("last", "copies").alias("_last"))
+    cuts = paths.save_table(cuts, "mix-cuts")
+    copies = F.when(_draw(seed) <= F.col("_last"), F.col("_most")).otherwise(F.col("_least"))
+    taken = docs.join(cuts, docs["source"].eqNullSafe(cuts["_source"])).withColumn("_copies", copies).where("_copies > 0")
+    return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from sketchgrid.llm.mixing import block_quotas, mix_sources, source_targets
+from sketchgrid.llm.mixing import block_quotas, mix_sources, source_targets, take_mix
 
 DOCS = "doc_id long, text string, source string, size int, target string"
 
@@ -59,6 +59,14 @@ def test_sources_come_near_their_targets(rows):
     assert sorted(map(key, again)) == sorted(map(key, mixed))
 
 
+def test_documents_are_repeated_as_planned(rows):
+    draw = random.Random(3)
+    docs = rows(DOCS, *[(i, "w " * draw.randrange(60), draw.choice(["x", "x", "x", "y", None]), 0, "t") for i in range(800)])
+    plan = {r["doc_id"]: r["copies"] for r in mix_sources(docs).collect() if r["copies"]}
+    assert {r["doc_id"]: r["count"] for r in take_mix(docs).groupBy("doc_id").count().collect()} == plan
+    assert take_mix(docs).columns == docs.columns
+
+
 def test_no_words_and_no_rows(rows):
     assert [r["taken"] for r in mix_sources(rows(DOCS, (1, "", "a", 0, None), (2, None, None, 0, None))).collect()] == [0, 0]
     assert mix_sources(rows(DOCS)).collect() == []
