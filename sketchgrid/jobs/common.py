@@ -46,6 +46,12 @@ def inputs(spark: SparkSession, folder: str) -> DataFrame:
     return listed_inputs(manifest(spark, folder))
 
 
+def _index_key(spark: SparkSession, folder: str, params: SketchParams, tag: str) -> tuple:
+    """An index serves later jobs only while the tables it was built from stay as they are."""
+    tables = tuple(paths.state_of(spark, table_path(folder, t)) for t in ("stored_series", "series_inputs"))
+    return spark.sparkContext.applicationId, folder, params, tag, tables
+
+
 def shared_index(
     spark: SparkSession,
     folder: str,
@@ -54,7 +60,7 @@ def shared_index(
     tag: str = "seeded",
 ) -> SeriesIndex:
     """The index of every listed input of ``folder``, built once per application."""
-    key = (spark.sparkContext.applicationId, folder, params, tag)
+    key = _index_key(spark, folder, params, tag)
     with _lock:
         path = _indexes.get(key)
         if path is not None and paths.exists(spark, path):
@@ -69,7 +75,7 @@ def register_index(spark: SparkSession, folder: str, index: SeriesIndex, params:
                    tag: str = "seeded") -> None:
     """Make a freshly built index the folder's shared index for later jobs."""
     with _lock:
-        _indexes[(spark.sparkContext.applicationId, folder, params, tag)] = index.path
+        _indexes[_index_key(spark, folder, params, tag)] = index.path
 
 
 def write_and_read(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:

@@ -350,6 +350,13 @@ r AS (
 )
 SELECT * FROM r WHERE reason IS NOT NULL"""
 
+QUERY_REJECTION_SUMMARY_SQL = """
+WITH rejected AS (""" + REJECTED_QUERIES_SQL + """),
+days AS (SELECT query_id, min(submitted_at)::DATE AS day FROM query_series GROUP BY query_id)
+SELECT day, reason, count(reason)::BIGINT AS rejected, max(submitted)::BIGINT AS submitted
+FROM (SELECT *, count(*) OVER (PARTITION BY day) AS submitted FROM days LEFT JOIN rejected USING (query_id))
+WHERE reason IS NOT NULL GROUP BY day, reason"""
+
 DUPLICATE_IDS_SQL = """
 SELECT series_id, count(*)::BIGINT AS rows,
        (count(DISTINCT points) + max(CASE WHEN points IS NULL THEN 1 ELSE 0 END))::BIGINT AS versions,

@@ -2,8 +2,8 @@
 
 If two z-normalised series are within distance eps, every sketch value
 differs by at most eps * sqrt(n) (Cauchy-Schwarz with a +/-1 row of length
-n).  So bucket series on a few sketch values with a width w larger than
-that bound: a pair within eps has, in every bucketed coordinate, either the
+n).  So bucket series on a few sketch values with a width w of at least
+twice that bound: a pair within eps has, in every bucketed coordinate, either the
 same bucket or the adjacent one.  Each series is filed under its home
 bucket and probes the (at most 2^k) buckets its box of half-width
 eps * sqrt(n) touches; joining probes to homes finds every pair within eps,
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 def bucket_keys(sketch: DataFrame, eps: float, length: int, coords: int = 4, width: float = 0.5) -> DataFrame:
     """series_id, home array<bigint>, probes array<array<bigint>>."""
     delta = eps * math.sqrt(length) * (1 + 1e-9) + 1e-9
-    if delta >= width:
-        raise ValueError(f"bucket width {width} must exceed the distance bound {delta}")
+    if 2 * delta > width:  # else a box may touch more than two buckets a side
+        raise ValueError(f"bucket width {width} must be at least twice the distance bound {delta}")
     s = F.col("sketch")
     w = F.lit(float(width))
     home = F.array(*[F.floor(s[j] / w) for j in range(coords)])

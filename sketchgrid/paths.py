@@ -32,6 +32,13 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def state_of(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of a table's files: changes when the table does."""
+    fs, p = _fs(spark, path)
+    files = fs.listStatus(p) if fs.exists(p) else []
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def join(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [x.strip("/") for x in parts[1:]])
 

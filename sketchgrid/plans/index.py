@@ -28,6 +28,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +77,12 @@ class SeriesIndex:
         if not self.batches:
             return None
         base = paths.join(self.path, table)
-        return self.spark.read.option("basePath", base).parquet(*self._batch_paths(table))
+        try:
+            return self.spark.read.option("basePath", base).parquet(*self._batch_paths(table))
+        except AnalysisException as e:
+            if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # no batch has any row
+                return None
+            raise
 
     def cells(self) -> DataFrame:
         """series_id, grid_id, dim_1 .. dim_d of every indexed series."""
@@ -201,11 +207,15 @@ def _resolve_matrix(params: SketchParams, matrix: list[list[float]] | None) -> t
     return [list(map(float, r)) for r in matrix], "given"
 
 
+def _write_once(df: DataFrame, path: str) -> None:
+    """Write a table of one file unless it is there.  A write that was stopped leaves no such file."""
+    if not paths.has_data(df.sparkSession, path):
+        df.coalesce(1).write.mode("append").parquet(path)
+
+
 def _write_matrix(spark: SparkSession, path: str, matrix: list[list[float]]) -> None:
     rows = [(j, row) for j, row in enumerate(matrix)]
-    spark.createDataFrame(rows, "row_idx int, weights array<double>").coalesce(1).write.mode("error").parquet(
-        paths.join(path, "matrix")
-    )
+    _write_once(spark.createDataFrame(rows, "row_idx int, weights array<double>"), paths.join(path, "matrix"))
 
 
 def index_batch(
@@ -316,9 +326,10 @@ def _run_batches(
     matrix: list[list[float]],
     batch_inputs: int | None,
     hook: BatchHook | None,
+    reopen: bool,
 ) -> None:
     batches, done_inputs, seq = _committed(spark, path)
-    done = set(done_inputs)
+    done = set() if reopen else set(done_inputs)
     todo = [(n, ln) for n, ln in _ordered_inputs(inputs) if n not in done]
     for chunk in _chunks(todo, batch_inputs):
         names = [n for n, _ in chunk]
@@ -348,6 +359,7 @@ def build_index(
     batch_inputs: int | None = None,
     resume: bool = False,
     hook: BatchHook | None = None,
+    reopen: bool = False,
 ) -> SeriesIndex:
     """Build an index of the listed inputs at a new path.
 
@@ -357,6 +369,7 @@ def build_index(
     ``matrix``: a caller's projection matrix; the seeded one by default.
     ``batch_inputs``: inputs per committed batch (all in one by default).
     ``resume``: continue an unfinished build at ``path`` instead of refusing it.
+    ``reopen``: see :func:`append_index`.
 
     An existing finished index is always refused (use :func:`append_index`);
     an unfinished one is refused unless ``resume``.
@@ -367,16 +380,15 @@ def build_index(
     started = paths.has_data(spark, path)
     if started and not resume:
         raise IndexStateError(f"{path} holds an unfinished index build; pass resume=True to finish it")
+    _write_matrix(spark, path, matrix)
+    _write_once(_params_df(spark, params, source), paths.join(path, "settings"))
     if started:
         stored = matrix_from_table(spark.read.parquet(paths.join(path, "matrix")))
         sparams, ssource = _read_params(spark, paths.join(path, "settings"))
         if stored != matrix or not sparams.compatible(params):
             raise IndexStateError(f"the unfinished build at {path} used other parameters or another matrix")
-    else:
-        _write_matrix(spark, path, matrix)
-        _params_df(spark, params, source).write.mode("error").parquet(paths.join(path, "settings"))
-    _run_batches(spark, path, rows, inputs, params, matrix, batch_inputs, hook)
-    _params_df(spark, params, source).write.mode("error").parquet(paths.join(path, "params"))
+    _run_batches(spark, path, rows, inputs, params, matrix, batch_inputs, hook, reopen)
+    _write_once(_params_df(spark, params, source), paths.join(path, "params"))
     return open_index(spark, path)
 
 
@@ -389,19 +401,24 @@ def append_index(
     matrix: list[list[float]] | None = None,
     batch_inputs: int | None = None,
     hook: BatchHook | None = None,
+    reopen: bool = False,
 ) -> SeriesIndex:
     """Append further inputs to a finished index, reusing its matrix.
 
     Ids already indexed are skipped whatever their readings; inputs already
-    recorded in the index are not read again.  Parameters or a matrix that
-    differ from the index's are refused.  Existing cells are never rewritten.
+    recorded in the index are not read again unless ``reopen``, for inputs
+    that arrive in pieces.  Parameters (the seed of a seeded matrix included)
+    or a matrix that differ from the index's are refused.  Existing cells are
+    never rewritten.
     """
     index = open_index(spark, path)
     if params is not None and not index.params.compatible(params):
         raise IndexStateError(f"append parameters {params} differ from the index's {index.params}")
+    if params is not None and matrix is None and index.matrix_source == "seeded" and params.seed != index.params.seed:
+        raise IndexStateError(f"append seed {params.seed} differs from the index's {index.params.seed}")
     if matrix is not None and [list(map(float, r)) for r in matrix] != index.matrix:
         raise IndexStateError("append matrix differs from the index's matrix")
-    _run_batches(spark, path, rows, inputs, index.params, index.matrix, batch_inputs, hook)
+    _run_batches(spark, path, rows, inputs, index.params, index.matrix, batch_inputs, hook, reopen)
     return open_index(spark, path)
 
 
@@ -428,7 +445,7 @@ def compact_index(index: SeriesIndex, out_path: str, partitions: int | None = No
     cells = index.cells()
     n = partitions or spark.sparkContext.defaultParallelism
     (
-        cells.repartitionByRange(n, *keys)
+        cells.repartitionByRange(n, *keys, "series_id")
         .sortWithinPartitions(*keys, "series_id")
         .write.mode("error")
         .partitionBy("grid_id")

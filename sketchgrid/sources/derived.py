@@ -7,8 +7,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +22,15 @@ def activity_curves(events: DataFrame, year: int = 2024, month: int = 1, days: i
     are combined before the shuffle; a user's list holds at most one entry
     per day of the month.
     """
-    start = dt.datetime(year, month, 1)
-    end = dt.datetime(year + (month // 12), (month % 12) + 1, 1)
+    # Made from text, so that the session's time zone does not shift them.
+    start = F.lit(f"{year}-{month:02d}-01").cast("timestamp_ntz")
+    end = F.lit(f"{year + month // 12}-{month % 12 + 1:02d}-01").cast("timestamp_ntz")
     rows = events.where(
         F.col("user_id").isNotNull()
         & F.col("value").isNotNull()
         & F.col("ts").isNotNull()
-        & (F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+        & (F.col("ts") >= start)
+        & (F.col("ts") < end)
     )
     cents = F.round(F.col("value") * F.lit(100.0)).cast("long")
     daily = rows.groupBy("user_id", F.dayofmonth("ts").alias("day")).agg(F.sum(cents).alias("cents"))

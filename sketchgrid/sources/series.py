@@ -33,10 +33,6 @@ MANIFEST_SCHEMA = T.StructType(
     [T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())]
 )
 
-MATRIX_SCHEMA = T.StructType(
-    [T.StructField("row_idx", T.IntegerType()), T.StructField("weights", T.ArrayType(T.DoubleType()))]
-)
-
 _NUMERIC_ELEMENTS = (T.FloatType, T.DoubleType, T.IntegerType, T.LongType, T.ShortType, T.DecimalType)
 
 # Characters trimmed from both ends of a manifest line.
@@ -70,6 +66,9 @@ def read_table(
     """Read ``path`` with a declared schema after checking required columns."""
     actual = spark.read.format(format).load(path).schema
     _check_columns(actual, required, path)
+    found = {f.name: f.dataType for f in actual.fields}
+    # Readings keep the number type that they are stored in.
+    schema = T.StructType([T.StructField(f.name, found[f.name] if isinstance(f.dataType, T.ArrayType) else f.dataType) for f in schema.fields])
     df = spark.read.format(format).schema(schema).load(path)
     if num_partitions:
         df = df.repartition(num_partitions)
@@ -128,13 +127,16 @@ def read_manifest_lines(spark: SparkSession, path: str, format: str = "parquet")
 def read_manifest_text(spark: SparkSession, path: str) -> DataFrame:
     """A plain-text manifest, one input per line: line_no, line.
 
-    line_no grows with the position in the file (and with the file's place
-    in the listing when ``path`` holds several), which is all the build
-    order needs; numbers need not be consecutive.  No extra job runs.
+    line_no grows with the position in the file and, when ``path`` holds
+    several files, with the file's name; numbers need not be consecutive.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
-    )
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"))
+    within = F.row_number().over(Window.partitionBy("file").orderBy("block", "id"))
+    files = lines.select("file").distinct().withColumn("place", F.row_number().over(Window.orderBy("file")).cast("long"))
+    return lines.withColumn("within", within).join(files, "file").select(
+        (F.shiftleft("place", 40) + F.col("within")).alias("line_no"), F.col("value").alias("line"))
 
 
 def trim_line(line) -> "F.Column":
@@ -195,7 +197,7 @@ def read_manifest_series(manifest: DataFrame, stored: DataFrame, check_exists: b
     rows = stored.select("series_id", "input_name", F.col("points").cast("array<double>").alias("points"))
     out = rows.join(entries, "input_name", "inner").select("series_id", "input_name", "line_no", "points")
     if check_exists:
-        missing = entries.join(stored.select("input_name"), "input_name", "left_anti").limit(1).collect()
+        missing = entries.join(stored.select("input_name").distinct(), "input_name", "left_anti").limit(1).collect()
         if missing:
             raise FileNotFoundError(f"listed input {missing[0]['input_name']!r} does not exist")
     return out

@@ -1,12 +1,12 @@
 """Keep an index current while inputs of stored series arrive as a stream.
 
-Each micro-batch holds whole inputs (series_id, input_name, points).  The
+Each micro-batch holds rows (series_id, input_name, points) of some inputs.  An
+input may arrive in several batches; what each brings is appended.  The
 batch's inputs are ordered by their first manifest line and appended with
 the rules of :func:`sketchgrid.plans.index.append_index`: ids already
 indexed are skipped; the first batch creates the matrix and parameters.
 
-The index's own commit log makes each batch idempotent: inputs already
-committed are skipped, so when Structured Streaming replays a batch after a
+The ids already indexed make each batch idempotent: they are skipped, so when Structured Streaming replays a batch after a
 restart nothing is indexed twice, and a batch cut short leaves only
 uncommitted files that no reader sees.
 """
@@ -33,9 +33,9 @@ def index_batch_appender(spark: SparkSession, index_path: str, inputs: DataFrame
         present = rows.select("input_name").distinct()
         batch_inputs = inputs.join(present, "input_name", "left_semi")
         if ix.is_finished(spark, index_path):
-            ix.append_index(spark, index_path, rows, batch_inputs, params)
+            ix.append_index(spark, index_path, rows, batch_inputs, params, reopen=True)
         elif paths.has_data(spark, index_path):
-            ix.build_index(spark, rows, batch_inputs, index_path, params, resume=True)
+            ix.build_index(spark, rows, batch_inputs, index_path, params, resume=True, reopen=True)
         else:
             if batch_inputs.limit(1).count() == 0:
                 return

@@ -35,6 +35,7 @@ CASES = [
     ("parse_manifest", series.parse_manifest, X.PARSE_MANIFEST_SQL),
     ("validate_series", series.validate_series, X.INVALID_VERSIONS_SQL),
     ("validate_queries", series.validate_queries, X.REJECTED_QUERIES_SQL),
+    ("query_rejection_summary", series.query_rejection_summary, X.QUERY_REJECTION_SUMMARY_SQL),
     ("duplicate_id_report", series.duplicate_id_report, X.DUPLICATE_IDS_SQL),
     ("input_inventory", series.input_inventory, X.INPUT_INVENTORY_SQL),
     ("superseded_versions", series.superseded_versions, X.SUPERSEDED_VERSIONS_SQL),
