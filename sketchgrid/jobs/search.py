@@ -119,7 +119,7 @@ def export_results(spark: SparkSession, folder: str, fmt: str = "json") -> DataF
     side, qs = _sides(spark, folder, index)
     ranked = search(side, qs, common.THRESHOLD, common.K)
     out = paths.new_path(spark, "export")
-    return write_results(ranked, qs.points, side.series, out, fmt)
+    return write_results(ranked, qs.points, index.series(), out, fmt)
 
 
 def search_with_given_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,13 +88,18 @@ def attach_distance(
 
 
 def attach_raw_distance(
-    pairs: DataFrame, series: DataFrame, query_points: DataFrame, query_id: str = "query_id"
+    pairs: DataFrame, series: DataFrame, query_points: DataFrame, engine: str = "sql", length: int | None = None
 ) -> DataFrame:
     """Add ``raw_distance``: Euclidean distance of the readings themselves."""
-    s = series.select("series_id", F.col("points").alias("_sp"))
-    q = query_points.select(query_id, F.col("points").alias("_qp"))
-    joined = pairs.join(s, "series_id", "inner").join(q, query_id)
-    return joined.select(*pairs.columns, distance_expr(F.col("_qp"), F.col("_sp")).alias("raw_distance"))
+    s = series.select("series_id", F.col("points").alias("s_points"))
+    q = query_points.select("query_id", F.col("points").alias("q_points"))
+    joined = pairs.join(s, "series_id").join(q, "query_id")
+    if engine == "arrow":
+        from sketchgrid.operators.vectorized import pair_distances_arrow
+
+        return pair_distances_arrow(joined, length, out="raw_distance", normalize=False).select(*pairs.columns, "raw_distance")
+    distance = distance_expr(F.col("q_points").cast("array<double>"), F.col("s_points").cast("array<double>"))
+    return joined.select(*pairs.columns, distance.alias("raw_distance"))
 
 
 def top_k(scored: DataFrame, k: int, query_id: str = "query_id", series_id: str = "series_id") -> DataFrame:
@@ -109,27 +114,6 @@ def top_k(scored: DataFrame, k: int, query_id: str = "query_id", series_id: str
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def search_candidates(
-    query_cells: DataFrame,
-    index_cells: DataFrame,
-    dims: list[str],
-    threshold: float,
-    num_grids: int,
-) -> DataFrame:
-    """query_id, series_id, votes of the pairs above the vote cutoff."""
-    votes = count_votes(probe_cells(query_cells, index_cells, dims))
-    return filter_candidates(votes, threshold, num_grids)
-
-
-def rank_candidates(candidates: DataFrame, series: DataFrame, queries: DataFrame, k: int, **kw) -> DataFrame:
-    """query_id, series_id, votes, distance, rank (top k per query)."""
-    scored = attach_distance(candidates, series, queries, **kw)
-    ranked = top_k(scored, k)
-    return ranked.select(
-        "query_id", "series_id", "votes", "distance", F.col("rank").cast("int").alias("rank")
-    )
-
-
 def collect_neighbors(ranked: DataFrame, with_points: DataFrame | None = None) -> DataFrame:
     """One row per query: n_neighbors and neighbors in increasing rank.
 

@@ -53,18 +53,6 @@ def input_versions(rows: DataFrame, inputs: DataFrame, length: int) -> DataFrame
     )
 
 
-def earliest_versions(versions: DataFrame) -> DataFrame:
-    """Per series_id, the usable version of the smallest first_line_no.
-
-    Columns: series_id, input_name, first_line_no, points.
-    """
-    good = versions.where(F.col("reason").isNull())
-    best = good.groupBy("series_id").agg(
-        F.min_by(F.struct("input_name", "first_line_no", "points"), F.col("first_line_no")).alias("v")
-    )
-    return best.select("series_id", "v.input_name", "v.first_line_no", "v.points")
-
-
 def query_versions(queries: DataFrame, length: int, id_col: str = "query_id") -> DataFrame:
     """One row per query id: rows, points (null unless all rows agree) and
     reason (null for a searchable query; else 'conflicting' or the first
@@ -120,11 +108,11 @@ def duplicate_ids(stored: DataFrame) -> DataFrame:
     versions counts distinct readings with a null array counting as one
     value; arrays are equal when their elements are equal in order (null
     matches null, NaN matches NaN).  status is 'repeated' for one version
-    and 'conflicting' otherwise.  Rows are first combined per (id, input,
-    readings), which removes exact repeats map-side before the distinct
-    counts per id.
+    and 'conflicting' otherwise.  The ids alone tell which are
+    repeated, so only the readings of those few are compared.
     """
-    combined = stored.groupBy("series_id", "input_name", "points").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = stored.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("series_id")
+    combined = stored.join(repeated, "series_id", "left_semi").groupBy("series_id", "input_name", "points").agg(F.count(F.lit(1)).alias("_rows"))
     per_id = combined.groupBy("series_id").agg(
         F.sum("_rows").alias("rows"),
         (
@@ -133,7 +121,7 @@ def duplicate_ids(stored: DataFrame) -> DataFrame:
         ).cast("long").alias("versions"),
         F.countDistinct("input_name").alias("inputs"),
     )
-    return per_id.where(F.col("rows") >= 2).select(
+    return per_id.select(
         "series_id",
         "rows",
         "versions",

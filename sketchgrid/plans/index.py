@@ -9,12 +9,13 @@ Layout under the index path::
                 series with its mean and std, and every other version with
                 the reason it was not indexed
     cells/      batch=<b>/grid_id=<k>/   series_id, dim_1 .. dim_d
-    log/        one row per committed batch: seq, batch, inputs
+    inputs/     batch=<b>/   input_name, first_line_no of the batch's inputs
+    log/        one row per committed batch: seq, batch
     params/     the parameters again, written last: its presence marks a
                 finished index
 
 Inputs are processed in batches, in order of their first manifest line.  A
-batch writes its versions and cells under a fresh batch token and becomes
+batch writes its inputs, versions and cells under a fresh batch token and becomes
 part of the index only when its row lands in ``log/``.  A batch cut short by
 a failure leaves files no reader looks at; a restart skips the inputs of
 committed batches and redoes the rest under new tokens.  Readers list the
@@ -29,7 +30,7 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sketchgrid import paths
@@ -43,7 +44,8 @@ from sketchgrid.params import SketchParams
 PARAMS_DDL = (
     "sketch_size int, grid_dim int, num_grids int, cell_size double, length int, seed bigint, matrix_source string"
 )
-LOG_DDL = "seq int, batch string, inputs array<string>"
+LOG_DDL = "seq int, batch string"
+INPUTS_DDL = "input_name string, first_line_no bigint"
 
 BatchHook = Callable[[str, str], None]
 
@@ -103,15 +105,19 @@ class SeriesIndex:
             )
         return df
 
-    def series(self) -> DataFrame:
+    def series(self, widen: bool = True) -> DataFrame:
         """The indexed version of every series: series_id, input_name,
-        first_line_no, points array<double>, mean, std."""
+        first_line_no, points, mean, std.
+
+        Readings are widened to double, or left as stored for a plan that
+        moves them before it computes with them.
+        """
         v = self.versions().where(F.col("status") == "indexed")
         return v.select(
             "series_id",
             "input_name",
             "first_line_no",
-            F.col("points").cast("array<double>").alias("points"),
+            F.col("points").cast("array<double>").alias("points") if widen else F.col("points"),
             "mean",
             "std",
         )
@@ -125,8 +131,11 @@ class SeriesIndex:
     def series_ids(self) -> DataFrame:
         return self.versions().where(F.col("status") == "indexed").select("series_id")
 
-    def committed_inputs(self) -> set[str]:
-        return set(_committed(self.spark, self.path)[1])
+    def inputs(self) -> DataFrame:
+        """input_name, first_line_no of the inputs that the index covers."""
+        if not self.batches:
+            return self.spark.createDataFrame([], INPUTS_DDL)
+        return self.spark.read.schema(INPUTS_DDL).parquet(*self._batch_paths("inputs"))
 
     def params_row(self) -> DataFrame:
         return self.spark.read.parquet(paths.join(self.path, "params"))
@@ -162,20 +171,19 @@ def _read_params(spark: SparkSession, path: str) -> tuple[SketchParams, str]:
     return p, r["matrix_source"]
 
 
-def _committed(spark: SparkSession, path: str) -> tuple[list[str], list[str], int]:
-    """Committed batch tokens, the inputs they cover, and the next seq."""
+def _committed(spark: SparkSession, path: str) -> tuple[list[str], int]:
+    """Committed batch tokens and the next seq."""
     log = paths.join(path, "log")
     if not paths.has_data(spark, log):
-        return [], [], 0
+        return [], 0
     rows = spark.read.schema(LOG_DDL).parquet(log).collect()
     rows.sort(key=lambda r: r["seq"])
     batches = [r["batch"] for r in rows]
-    inputs = [i for r in rows for i in (r["inputs"] or [])]
-    return batches, inputs, (rows[-1]["seq"] + 1) if rows else 0
+    return batches, (rows[-1]["seq"] + 1) if rows else 0
 
 
-def _commit(spark: SparkSession, path: str, seq: int, batch: str, inputs: list[str]) -> None:
-    spark.createDataFrame([(seq, batch, inputs)], LOG_DDL).coalesce(1).write.mode("append").parquet(
+def _commit(spark: SparkSession, path: str, seq: int, batch: str) -> None:
+    spark.createDataFrame([(seq, batch)], LOG_DDL).coalesce(1).write.mode("append").parquet(
         paths.join(path, "log")
     )
 
@@ -192,7 +200,7 @@ def open_index(spark: SparkSession, path: str) -> SeriesIndex:
         raise IndexStateError(f"index at {path} is unfinished (no params): finish or resume its build first")
     params, source = _read_params(spark, paths.join(path, "params"))
     matrix = matrix_from_table(spark.read.parquet(paths.join(path, "matrix")))
-    batches, _, _ = _committed(spark, path)
+    batches, _ = _committed(spark, path)
     return SeriesIndex(spark, path, params, matrix, batches, source)
 
 
@@ -230,7 +238,7 @@ def index_batch(
 ) -> None:
     """Index the listed inputs of one batch (data written, not yet committed).
 
-    ``rows``: series_id, input_name, points of the batch's inputs.
+    ``rows``: series_id, input_name, points; rows of other inputs are ignored.
     ``inputs``: input_name, first_line_no of the batch's inputs.
     ``existing``: series_id of series already in the index, or None.
 
@@ -303,18 +311,15 @@ def cells_for(series: DataFrame, params: SketchParams, matrix: list[list[float]]
     return cells_from_sketch(with_sketch(z, matrix), params)
 
 
-def _ordered_inputs(inputs: DataFrame) -> list[tuple[str, int]]:
-    """The listed inputs in build order (one row per input: a control list)."""
-    rows = inputs.select("input_name", "first_line_no").orderBy("first_line_no").collect()
-    return [(r["input_name"], int(r["first_line_no"])) for r in rows]
-
-
-def _chunks(items: list, size: int | None) -> list[list]:
-    if not items:
-        return []
-    if not size or size >= len(items):
-        return [items]
-    return [items[i : i + size] for i in range(0, len(items), size)]
+def _line_ranges(inputs: DataFrame, parts: int) -> list[Column]:
+    """Conditions on first_line_no that cut ``inputs`` into at most ``parts`` ranges, in manifest order."""
+    line = F.col("first_line_no")
+    if parts < 2:
+        return [F.lit(True)]
+    ends = sorted(set(inputs.approxQuantile("first_line_no", [i / parts for i in range(1, parts)], 0.001)))
+    above = [F.lit(True), *[line > e for e in ends]]
+    upto = [*[line <= e for e in ends], F.lit(True)]
+    return [a & b for a, b in zip(above, upto)]
 
 
 def _run_batches(
@@ -324,25 +329,29 @@ def _run_batches(
     inputs: DataFrame,
     params: SketchParams,
     matrix: list[list[float]],
-    batch_inputs: int | None,
+    parts: int,
     hook: BatchHook | None,
     reopen: bool,
 ) -> None:
-    batches, done_inputs, seq = _committed(spark, path)
-    done = set() if reopen else set(done_inputs)
-    todo = [(n, ln) for n, ln in _ordered_inputs(inputs) if n not in done]
-    for chunk in _chunks(todo, batch_inputs):
-        names = [n for n, _ in chunk]
+    batches, seq = _committed(spark, path)
+    todo = inputs.select("input_name", F.col("first_line_no").cast("bigint").alias("first_line_no"))
+    if batches and not reopen:
+        done = SeriesIndex(spark, path, params, matrix, batches).inputs()
+        todo = todo.join(done.select("input_name"), "input_name", "left_anti")
+    for chosen in _line_ranges(todo, parts):
         token = f"b{seq:05d}-{uuid.uuid4().hex[:8]}"
-        chunk_inputs = spark.createDataFrame(chunk, "input_name string, first_line_no bigint")
-        chunk_rows = rows.where(F.col("input_name").isin(names))
+        stored = paths.join(path, "inputs", f"batch={token}")
+        todo.where(chosen).write.parquet(stored)
+        batch = spark.read.schema(INPUTS_DDL).parquet(stored)
+        if batch.isEmpty():
+            continue
         existing = None
         if batches:
             existing = SeriesIndex(spark, path, params, matrix, batches).series_ids()
-        index_batch(spark, path, token, chunk_rows, chunk_inputs, existing, params, matrix)
+        index_batch(spark, path, token, rows, batch, existing, params, matrix)
         if hook:
             hook("written", token)
-        _commit(spark, path, seq, token, names)
+        _commit(spark, path, seq, token)
         if hook:
             hook("committed", token)
         batches.append(token)
@@ -356,7 +365,7 @@ def build_index(
     path: str,
     params: SketchParams = SketchParams(),
     matrix: list[list[float]] | None = None,
-    batch_inputs: int | None = None,
+    batches: int = 1,
     resume: bool = False,
     hook: BatchHook | None = None,
     reopen: bool = False,
@@ -367,7 +376,8 @@ def build_index(
     ``inputs``: input_name, first_line_no (see
     :func:`sketchgrid.sources.series.listed_inputs`).
     ``matrix``: a caller's projection matrix; the seeded one by default.
-    ``batch_inputs``: inputs per committed batch (all in one by default).
+    ``batches``: how many committed batches of about equally many inputs to
+    build in; each reads ``rows`` once, and a stopped build loses at most one.
     ``resume``: continue an unfinished build at ``path`` instead of refusing it.
     ``reopen``: see :func:`append_index`.
 
@@ -387,7 +397,7 @@ def build_index(
         sparams, ssource = _read_params(spark, paths.join(path, "settings"))
         if stored != matrix or not sparams.compatible(params):
             raise IndexStateError(f"the unfinished build at {path} used other parameters or another matrix")
-    _run_batches(spark, path, rows, inputs, params, matrix, batch_inputs, hook, reopen)
+    _run_batches(spark, path, rows, inputs, params, matrix, batches, hook, reopen)
     _write_once(_params_df(spark, params, source), paths.join(path, "params"))
     return open_index(spark, path)
 
@@ -399,7 +409,7 @@ def append_index(
     inputs: DataFrame,
     params: SketchParams | None = None,
     matrix: list[list[float]] | None = None,
-    batch_inputs: int | None = None,
+    batches: int = 1,
     hook: BatchHook | None = None,
     reopen: bool = False,
 ) -> SeriesIndex:
@@ -418,7 +428,7 @@ def append_index(
         raise IndexStateError(f"append seed {params.seed} differs from the index's {index.params.seed}")
     if matrix is not None and [list(map(float, r)) for r in matrix] != index.matrix:
         raise IndexStateError("append matrix differs from the index's matrix")
-    _run_batches(spark, path, rows, inputs, index.params, index.matrix, batch_inputs, hook, reopen)
+    _run_batches(spark, path, rows, inputs, index.params, index.matrix, batches, hook, reopen)
     return open_index(spark, path)
 
 
@@ -459,7 +469,8 @@ def compact_index(index: SeriesIndex, out_path: str, partitions: int | None = No
         .partitionBy("status")
         .parquet(paths.join(out_path, "versions", f"batch={token}"))
     )
-    _commit(spark, out_path, 0, token, sorted(index.committed_inputs()))
+    index.inputs().write.parquet(paths.join(out_path, "inputs", f"batch={token}"))
+    _commit(spark, out_path, 0, token)
     _params_df(spark, index.params, index.matrix_source).write.mode("error").parquet(paths.join(out_path, "params"))
     return open_index(spark, out_path)
 
@@ -495,6 +506,8 @@ def merge_indexes(a: SeriesIndex, b: SeriesIndex, out_path: str) -> SeriesIndex:
     merged.write.mode("error").partitionBy("status").parquet(paths.join(out_path, "versions", f"batch={token}"))
     cells = a.cells().unionByName(b.cells().join(b_new_ids, "series_id", "left_semi"))
     cells.write.mode("error").partitionBy("grid_id").parquet(paths.join(out_path, "cells", f"batch={token}"))
-    _commit(spark, out_path, 0, token, sorted(a.committed_inputs() | b.committed_inputs()))
+    inputs = a.inputs().unionByName(b.inputs()).groupBy("input_name").agg(F.min("first_line_no").alias("first_line_no"))
+    inputs.write.parquet(paths.join(out_path, "inputs", f"batch={token}"))
+    _commit(spark, out_path, 0, token)
     _params_df(spark, a.params, a.matrix_source).write.mode("error").parquet(paths.join(out_path, "params"))
     return open_index(spark, out_path)

@@ -35,7 +35,7 @@ class SearchSide:
     params: SketchParams
     matrix: list[list[float]]
     cells: DataFrame  # series_id, grid_id, dim_1 .. dim_d
-    series: DataFrame  # series_id, points array<double>, mean, std
+    series: DataFrame  # series_id, points (as stored), mean, std
     engine: str = DEFAULT_ENGINE
 
     @property
@@ -44,7 +44,7 @@ class SearchSide:
 
     @classmethod
     def from_index(cls, index: SeriesIndex, engine: str | None = None) -> "SearchSide":
-        return cls(index.params, index.matrix, index.cells(), index.series(), engine or DEFAULT_ENGINE)
+        return cls(index.params, index.matrix, index.cells(), index.series(widen=False), engine or DEFAULT_ENGINE)
 
     @classmethod
     def from_series(cls, series: DataFrame, params: SketchParams, matrix: list[list[float]],
@@ -128,4 +128,5 @@ def scored_pairs(side: SearchSide, qs: QuerySide) -> DataFrame:
 
 def raw_scored_pairs(side: SearchSide, qs: QuerySide) -> DataFrame:
     """Every colliding pair with the distance of its raw readings."""
-    return attach_raw_distance(votes(side, qs).select("query_id", "series_id"), side.series, qs.points)
+    return attach_raw_distance(votes(side, qs).select("query_id", "series_id"), side.series, qs.points,
+                               side.engine, side.params.length)

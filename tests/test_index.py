@@ -128,12 +128,12 @@ def test_interrupted_build_resumes_without_loss_or_doubles(spark, scratch):
             raise Stop(token)
 
     with pytest.raises(Stop):
-        ix.build_index(spark, stored, inputs, path, PARAMS, batch_inputs=1, hook=stop_in_second)
+        ix.build_index(spark, stored, inputs, path, PARAMS, batches=3, hook=stop_in_second)
     with pytest.raises(ix.IndexStateError):
         ix.open_index(spark, path)
     with pytest.raises(ix.IndexStateError):
-        ix.build_index(spark, stored, inputs, path, PARAMS, batch_inputs=1)
-    done = ix.build_index(spark, stored, inputs, path, PARAMS, batch_inputs=1, resume=True)
+        ix.build_index(spark, stored, inputs, path, PARAMS, batches=3)
+    done = ix.build_index(spark, stored, inputs, path, PARAMS, batches=3, resume=True)
     assert cells_of(done) == cells_of(whole)
 
 
