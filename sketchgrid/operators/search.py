@@ -34,6 +34,23 @@ def probe_cells(query_cells: DataFrame, index_cells: DataFrame, dims: list[str],
     return s.join(q, keys, "inner").select(query_id, series_id, "grid_id")
 
 
+def cells_in_reach(index_cells: DataFrame, query_cells: DataFrame, dims: list[str]) -> DataFrame:
+    """``index_cells`` without those outside the range that the queries span in each grid.
+
+    The ranges, one row per grid, become a filter of the scan.  On an index
+    ordered by cell it skips the grids and row groups that hold no cell in
+    reach; it never changes a search result.
+    """
+    bounds = [f(d).alias(f"{n}_{d}") for d in dims for n, f in (("low", F.min), ("high", F.max))]
+    reach = F.lit(False)
+    for r in query_cells.groupBy("grid_id").agg(*bounds).collect():
+        here = F.col("grid_id") == r["grid_id"]
+        for d in dims:
+            here = here & F.col(d).between(r[f"low_{d}"], r[f"high_{d}"])
+        reach = reach | here
+    return index_cells.where(reach)
+
+
 def count_votes(collisions: DataFrame, query_id: str = "query_id", series_id: str = "series_id") -> DataFrame:
     """query_id, series_id, votes: the number of grids where they share a cell."""
     return collisions.groupBy(query_id, series_id).agg(F.count(F.lit(1)).alias("votes"))

@@ -8,7 +8,7 @@ each candidate and rank by exact z-normalised distance.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from sketchgrid.functions.sketch import dim_names
 from sketchgrid.operators.search import (
     attach_distance,
     attach_raw_distance,
+    cells_in_reach,
     count_votes,
     filter_candidates,
     probe_cells,
@@ -110,10 +111,15 @@ def search(side: SearchSide, qs: QuerySide, threshold: float = 0.6, k: int = 10)
 
 
 def similarity_search(index: SeriesIndex, queries: DataFrame, threshold: float = 0.6, k: int = 10) -> DataFrame:
-    """Search a stored index with raw query rows (query_id, points)."""
+    """Search a stored index with raw query rows (query_id, points).
+
+    Only the cells in the queries' reach are read (see
+    :func:`sketchgrid.operators.search.cells_in_reach`).
+    """
     validate_search(threshold, k)
     side = SearchSide.from_index(index)
-    return search(side, prepare_queries(queries, side.params, side.matrix), threshold, k)
+    qs = prepare_queries(queries, side.params, side.matrix)
+    return search(replace(side, cells=cells_in_reach(side.cells, qs.cells, side.dims)), qs, threshold, k)
 
 
 def rejected(queries: DataFrame, params: SketchParams) -> DataFrame:

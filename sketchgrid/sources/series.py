@@ -139,6 +139,30 @@ def read_manifest_text(spark: SparkSession, path: str) -> DataFrame:
         (F.shiftleft("place", 40) + F.col("within")).alias("line_no"), F.col("value").alias("line"))
 
 
+def _folder(path) -> "F.Column":
+    """A folder's path in one spelling: no trailing slash, local paths without their scheme."""
+    return F.regexp_replace(F.regexp_replace(path, "/+$", ""), "^file:/+", "/")
+
+
+def read_listed_folders(spark: SparkSession, lines: DataFrame, format: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    """The series in the folders that a manifest lists, and those folders in order.
+
+    ``lines``: line_no, line, where a line is a folder's path.  Returns rows of
+    (series_id, input_name, points) and inputs as of :func:`listed_inputs`, with
+    the folder's path as input_name.  Folders that are not listed are never
+    read, and one that does not exist is an error.  Spark needs the paths to
+    open on its driver, so their list is collected; their rows are not.
+    """
+    inputs = listed_inputs(lines.select("line_no", _folder(trim_line(F.col("line"))).alias("line")))
+    folders = [r["input_name"] for r in inputs.select("input_name").collect()]
+    if not folders:
+        return spark.createDataFrame([], "series_id bigint, input_name string, points array<float>"), inputs
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rows = spark.read.format(format).load(folders)
+    _check_columns(rows.schema, {"series_id": T.LongType, "points": T.ArrayType}, "listed folders")
+    return rows.select("series_id", _folder(F.regexp_replace(file, "[^/]*$", "")).alias("input_name"), "points"), inputs
+
+
 def trim_line(line) -> "F.Column":
     """Drop surrounding spaces, tabs and carriage returns (case is kept)."""
     return F.regexp_replace(line, _TRIM_PATTERN, "")
