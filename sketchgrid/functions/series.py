@@ -17,11 +17,6 @@ REASONS = ("null_points", "wrong_length", "bad_value", "constant")
 _INF = float("inf")
 
 
-def as_double_array(points: Column) -> Column:
-    """Widen readings to double exactly; nulls and non-finite values are kept."""
-    return points.cast("array<double>")
-
-
 def finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(_INF))
 

@@ -36,11 +36,6 @@ def with_z(df: DataFrame, keep_points: bool = False) -> DataFrame:
     return out if keep_points else out.drop("points")
 
 
-def z_from_stats(points, mean, std):
-    """z recomputed from stored statistics, identical to :func:`with_z`."""
-    return z_expr(points, mean, std)
-
-
 def z_normalize(df: DataFrame, id_col: str = "series_id") -> DataFrame:
     """id_col, z array<double>."""
     return with_z(df.select(id_col, "points")).select(id_col, "z")
