@@ -7,7 +7,8 @@ weights, and the mix is encoded into token shards.
 Each stage takes (spark, docs, folder), where ``docs`` is what the stage before
 kept and ``folder`` holds the other tables, and returns a DataFrame.  All but
 the last return the columns of ``docs``.  Rows that share a doc_id are judged
-alike; rows without one are kept.
+alike, and rows that repeat both doc_id and text are near-duplicates too, so
+one of them stays; rows without an id are kept.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ from sketchgrid.llm import decontamination, jobs, mixing, simhash, toxicity
 
 def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """``docs`` without the rows whose doc_id is among ``ids``."""
-    gone = paths.save_table(ids.select(F.col("doc_id").alias("_gone")).distinct(), name)
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return docs.join(paths.save_table(ids.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +31,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    groups = simhash.simhash_groups(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")), "near-duplicates")
+    groups = paths.save_table(simhash.simhash_groups(docs).select("doc_id", "component_id"), "groups")
+    first = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")), "near-duplicates")
+    repeated = groups.groupBy("doc_id").count().where((F.col("count") > 1) & F.col("doc_id").isNotNull())
+    repeated = paths.save_table(repeated.select("doc_id"), "repeated")
+    once = first.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return _without(first, repeated, "repeated-ids").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -69,17 +69,19 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, phrases=PHRASES, rare_words:
     and last_word are the smallest and the largest of their starts.  score is 1
     for a phrase and otherwise the largest share of a notice's rare words.
 
-    ``docs`` needs doc_id and text.  Null and empty texts have no words.  Rows
-    that share a doc_id are taken for one file, but each comes back with its own
-    number of words; rows without an id have no findings.
+    ``docs`` needs doc_id and text.  Null and empty texts have no words.  Every
+    row comes back with the findings of its own text, also where rows repeat,
+    share a doc_id or have none.
     """
     spark = docs.sparkSession
     given = paths.save_table(notice_words(spark, notices, phrases), "licence-words")
     vocabulary = sorted({w for text in (*phrases, *(t for _, t, _ in notices), *(k for *_, ks in notices for k in ks))
                          for w in re.split(NOT_A_WORD, text.lower()) if w})
-    rows = docs.select("doc_id", "text").select("doc_id", split_words(F.col("text")).alias("words"))
+    # Rows of one doc_id are told apart by a hash of their text; equal rows have equal findings.
+    file = F.xxhash64("doc_id", "text").alias("file")
+    rows = docs.select("doc_id", file, split_words(F.col("text")).alias("words"))
     sizes = paths.save_table(rows.select(
-        "doc_id", F.size("words").alias("n_words"),
+        "doc_id", "file", F.size("words").alias("n_words"),
         F.array_intersect("words", F.array(*map(F.lit, vocabulary))).alias("known")), "licence-sizes")
 
     frequency = sizes.select(F.explode("known").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("files"))
@@ -90,15 +92,15 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, phrases=PHRASES, rare_words:
     index = paths.save_table(index.select("notice", "kind", "label", "position", "word", indexed), "licence-index")
 
     places = (
-        rows.select("doc_id", F.posexplode("words").alias("at", "word")).join(index, "word")
-        .groupBy("doc_id", "notice", "kind", "label", "indexed", (F.col("at") - F.col("position")).alias("start"))
+        rows.select("doc_id", "file", F.posexplode("words").alias("at", "word")).join(index, "word")
+        .groupBy("doc_id", "file", "notice", "kind", "label", "indexed", (F.col("at") - F.col("position")).alias("start"))
         .agg(F.count_distinct("position").alias("found"))
         .where(F.when(F.col("kind") == "notice", F.col("found") >= share * F.col("indexed")).otherwise(F.col("found") == F.col("indexed")))
     )
     numbers = {text: i for i, text in enumerate([*phrases, *sorted({k for *_, ks in notices for k in ks} - set(phrases))])}
     needed = {i: [numbers[k] for k in ks] for i, (*_, ks) in enumerate(notices, len(numbers))}
     phrase, notice = F.col("kind") == "phrase", F.col("kind") == "notice"
-    files = places.groupBy("doc_id").agg(
+    files = places.groupBy("doc_id", "file").agg(
         F.count_if(phrase).alias("n_base"),
         F.min(F.when(phrase, F.col("start"))).alias("first_word"), F.max(F.when(phrase, F.col("start"))).alias("last_word"),
         F.collect_set(F.when(phrase, F.col("label"))).alias("base"),
@@ -109,7 +111,9 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, phrases=PHRASES, rare_words:
     files = files.withColumn("held", held)
     joined = lambda labels: F.coalesce(F.array_join(F.array_sort(labels), ","), F.lit(""))
     best = F.when(F.size("base") > 0, F.lit(1.0)).otherwise(F.array_max(F.transform("held", lambda n: n["share"])))
-    return sizes.select("doc_id", "n_words").join(files, "doc_id", "left").select(
+    files = files.withColumnsRenamed({"doc_id": "found_id", "file": "found_file"})
+    own = (F.col("file") == F.col("found_file")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
+    return sizes.select("doc_id", "file", "n_words").join(files, own, "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_base", F.lit(0)).alias("n_base"),
         F.col("first_word").cast("long").alias("first_word"), F.col("last_word").cast("long").alias("last_word"),
         joined(F.col("base")).alias("base_labels"),

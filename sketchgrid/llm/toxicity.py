@@ -201,14 +201,15 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """At most ``max_examples`` labelled texts in hash order of their ids, near copies once.
 
     ``labels`` holds doc_id and toxic (0 or 1).  A document labelled more than
-    once counts as toxic if any label says so.
+    once counts as toxic if any label says so, and rows that share a doc_id are
+    one example.
     """
     sample = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     )
-    texts = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
+    texts = docs.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     texts = paths.save_table(texts.mapInArrow(_keyed, "doc_id long, toxic int, text string, near long"), "toxicity-examples")
     first = texts.groupBy("near").agg(F.min("doc_id").alias("doc_id"))
     return texts.join(F.broadcast(first.select("doc_id")), "doc_id", "left_semi")
@@ -246,8 +247,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     for row in counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         frequency[row["term"]] = row["count"]
     idf = np.log((1 + counts.count()) / (1 + frequency)) + 1
-    rows = counts.join(F.broadcast(examples.select("doc_id", "toxic")), "doc_id").dropDuplicates(["doc_id"]).collect()
-    rows.sort(key=lambda r: r["doc_id"])
+    rows = (
+        counts.join(F.broadcast(examples.select("doc_id", "toxic")), "doc_id")
+        .groupBy("doc_id", "toxic").agg(F.min(F.struct("terms", "counts")).alias("found"))
+        .select("doc_id", "toxic", "found.*").orderBy("doc_id").collect()
+    )
     index = spark.sparkContext.broadcast(ExampleIndex(
         [dict(zip(r["terms"], r["counts"])) for r in rows], [r["toxic"] for r in rows], [r["doc_id"] for r in rows], idf))
 

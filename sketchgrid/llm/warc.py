@@ -3,7 +3,7 @@
 An archive is a row of Zstandard frames, one per record, so any record can be
 decoded alone.  Records are short and alike, so all share a dictionary, which
 the archive carries in a skippable frame at its start.  Readers take it from
-there; an archive without one is read too.
+there, plain or compressed; an archive without one is read too.
 
 A page whose payload equals that of a page of smaller page_id is stored as a
 *revisit*, which refers to that page's *response* and keeps only its headers.
@@ -123,6 +123,8 @@ def read_archive(stream: BinaryIO, chunk: int = 1 << 16) -> Iterator[tuple[int,
         content = stream.read(size)
         if len(content) != size:
             raise ArchiveError("the dictionary frame is cut short")
+        if content.startswith(zstandard.FRAME_HEADER):
+            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
         offset, data, dictionary = 8 + size, b"", zstandard.ZstdCompressionDict(content)
     decoder = zstandard.ZstdDecompressor(dict_data=dictionary) if dictionary else zstandard.ZstdDecompressor()
     while data := data or stream.read(chunk):

@@ -46,6 +46,17 @@ def test_records_can_be_read_alone_and_damage_is_found(spark, rows, scratch):
         list(warc.read_archive(io.BytesIO(data[:-3])))
 
 
+def test_a_compressed_dictionary_is_read_too(rows, scratch):
+    warc.write_archives(rows(PAGES, *[(i, "u", f"page {i} " * 9, None) for i in range(50)]).coalesce(1), scratch)
+    store, path = fs.FileSystem.from_uri(scratch)
+    data = store.open_input_file(f"{path}/archives/000000-000000.warc.zst").read()
+    end = 8 + int.from_bytes(data[4:8], "little")
+    packed = zstandard.compress(data[8:end])
+    other = data[:4] + len(packed).to_bytes(4, "little") + packed + data[end:]
+    read = lambda archive: [record for _, record in warc.read_archive(io.BytesIO(archive))]
+    assert read(other) == read(data) and len(read(data)) == 50
+
+
 def test_no_pages(spark, rows, scratch):
     warc.write_archives(rows(PAGES), scratch)
     assert warc.read_archives(spark, scratch).collect() == []

@@ -41,3 +41,10 @@ def test_notices_are_found_and_need_their_key_phrases(rows):
         assert 0.8 <= got[i]["score"] <= 1
     assert got[100]["labels"] == got[101]["labels"] == "" and got[101]["score"] == 0
     assert scan_licenses(rows(DOCS)).collect() == []
+
+
+def test_rows_that_share_an_id_keep_their_own_findings(rows):
+    docs = [(1, "mit license", None, None), (1, "an apache license", None, None), (1, "an apache license", None, None), (1, "none", None, None),
+            (None, "mit license", None, None), (None, None, None, None)]
+    got = sorted((r["doc_id"] or 0, r["n_words"], r["n_base"], r["base_labels"]) for r in scan_licenses(rows(DOCS, *docs)).collect())
+    assert got == [(0, 0, 0, ""), (0, 2, 1, "mit"), (1, 1, 0, ""), (1, 2, 1, "mit"), (1, 3, 1, "apache"), (1, 3, 1, "apache")]

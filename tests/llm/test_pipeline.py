@@ -19,6 +19,14 @@ def test_stages_keep_the_columns_and_clean_documents(spark, data_dir):
     assert corpus_pipeline.encode(spark, docs, folder).count() == left[-1]
 
 
+def test_one_of_repeated_rows_stays(spark, rows):
+    text = "one two three four five six seven eight nine ten"
+    docs = rows("doc_id long, text string, _gone long", (4, text, 1), (4, text, 1), (9, text, 2), (5, "another text", 3), (5, "and yet one more", 4), (6, None, None), (None, "no id", 5))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [(0, "no id"), (4, text), (5, "and yet one more"), (5, "another text"), (6, "")]
+
+
 def test_no_documents(spark, data_dir, rows):
     folder = os.path.join(data_dir, "sf0.001")
     docs = rows("doc_id long, text string, lang string, source string, n_chars long")
