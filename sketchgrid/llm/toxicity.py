@@ -6,126 +6,94 @@ examples themselves as evidence.
 
 1. *Examples*: a bounded sample of the labelled documents
    (``max_examples``, default 10,000), near copies counted once.
-2. *Terms*: words, and beginnings of words of four letters or more (marked
-   ``*``), so that inflected and compounded forms count too.  Terms that tell
-   toxic from clean examples are kept, at most ``max_terms``.
-3. *Statistics*: one pass over every document extracts its counts of those
-   terms; document frequencies cover the whole corpus.
-4. *Search*: examples lie in an inverted index cut into blocks of examples.
-   Each block knows each term's largest weight, which bounds every cosine in
-   the block, so blocks that cannot reach the k-th best are skipped.  The
+2. *Terms*: every word of every example, clean ones too.
+3. *Statistics*: one pass over every document counts in how many each term
+   stands, so inverse document frequencies cover the whole corpus.  A term
+   weighs the more, the more surely it tells toxic from clean examples (by the
+   log-likelihood ratio of its presence); no term weighs less than its inverse
+   document frequency.
+4. *Search*: an inverted index holds every example under each of its terms.
+   All examples that share a term with a document are compared with it, so the
    result is the exact top k.
 
-The index is bounded by ``max_examples`` and ``max_terms``, whatever the size
-of the corpus, and so may travel to every task.
+The index is bounded by ``max_examples``, whatever the size of the corpus, and
+so may travel to every task.  Words that no example has cannot tell examples
+apart and are not part of the vectors.
 
-Edge cases: null and empty texts, and texts without any chosen term, are all
-alike to the index and score the toxic share of the examples that have no
-chosen term either.  Without labelled examples every score is 0.  Repeated
-rows are scored alike.
+Edge cases: null and empty texts, and texts that share no word with any
+example, score the toxic share of the examples that have no words either, or
+of all examples if there are none.  Without labelled examples every score is 0.
+Repeated rows are scored alike.
 """
 
 from __future__ import annotations
 
-import math
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sketchgrid import paths
 
 WORD = re.compile(r"[^\W\d_]+")
-SHORTEST_STEM = 4
 RESULT = "doc_id long, score double, evidence array<long>"
 
 
-def terms_of(text: str) -> set[str]:
-    """Every term of a text: its words, and their proper beginnings as ``stem*``."""
-    words = set(WORD.findall(text.lower()))
-    return words | {w[:n] + "*" for w in words for n in range(SHORTEST_STEM, len(w))}
-
-
-class TermCounter:
-    """Counts the chosen terms in texts, looking closer only at words that could match."""
-
-    def __init__(self, terms: list[str]):
-        self.index = {t: i for i, t in enumerate(terms)}
-        self.starts = {t.rstrip("*")[:SHORTEST_STEM] for t in terms}
-
-    def count(self, text: str | None) -> dict[int, int]:
-        starts, found = self.starts, Counter()
-        for word in [w for w in WORD.findall((text or "").lower()) if w[:SHORTEST_STEM] in starts]:
-            for term in (word, *(word[:n] + "*" for n in range(SHORTEST_STEM, len(word)))):
-                if term in self.index:
-                    found[self.index[term]] += 1
-        return found
+def count_words(text: str | None) -> Counter[str]:
+    return Counter(WORD.findall((text or "").lower()))
 
 
 class ExampleIndex:
-    """Exact top-k cosine over example vectors, pruned by per-block maxima.
+    """Exact top-k cosine over example vectors.
 
-    Examples with equal vectors share one entry that holds how many they are
-    and how many are toxic.
+    ``counts`` gives each example's terms and how often it has them, ``weights``
+    each term's weight.  Examples with equal vectors share one entry that holds
+    how many they are and how many are toxic.
     """
 
-    def __init__(self, counts: list[dict[int, int]], toxic: list[int], ids: list[int], idf: np.ndarray, block: int = 64):
-        self.idf = idf
-        entries: dict[tuple, list] = {}
+    def __init__(self, counts: Iterable[dict[int, int]], toxic: list[int], ids: list[int], weights: np.ndarray):
+        self.weights = weights
+        entries: dict[bytes, list] = {}
         for c, t, i in zip(counts, toxic, ids):
-            e = entries.setdefault(tuple(sorted(c.items())), [0, 0, i])
+            e = entries.setdefault(np.array(sorted(c.items()), dtype=np.int32).tobytes(), [0, 0, i])
             e[0] += 1
             e[1] += t
             e[2] = min(e[2], i)
-        n, bad, _ = entries.pop((), (0, 0, None))
+        n, bad, _ = entries.pop(b"", (0, 0, None))
         total, all_bad = len(toxic), sum(toxic)
         self.base = all_bad / total if total else 0.0
         self.score_without_terms = bad / n if n else self.base
-        keys = sorted(entries)
-        self.sizes = np.array([entries[k][0] for k in keys], dtype=float)
-        self.toxic = np.array([entries[k][1] for k in keys], dtype=float)
-        self.ids = [entries[k][2] for k in keys]
-        self.block = block
-        blocks = -(-len(keys) // block)
-        postings: dict[int, list[tuple[int, float]]] = {}
-        for e, k in enumerate(keys):
-            for term, weight in self.vector(dict(k)).items():
-                postings.setdefault(term, []).append((e, weight))
-        self.postings, self.maxima = {}, {}
-        for term, p in postings.items():
-            where, weight = np.array([x[0] for x in p]), np.array([x[1] for x in p])
-            self.postings[term] = where, weight, np.searchsorted(where, np.arange(blocks + 1) * block)
-            self.maxima[term] = np.zeros(blocks)
-            np.maximum.at(self.maxima[term], where // block, weight)
-        self.known: dict[tuple, tuple[float, list[int]]] = {}
+        self.sizes, self.toxic, self.ids = (np.array([e[i] for e in entries.values()], dtype=kind) for i, kind in enumerate((float, float, np.int64)))
+        none = np.zeros((0, 2), dtype=np.int32)
+        found = [none, *(np.frombuffer(key, dtype=np.int32).reshape(-1, 2) for key in entries)]
+        terms = np.concatenate(found)[:, 0]
+        values = np.concatenate([np.fromiter(self.vector(dict(f.tolist())).values(), float, len(f)) for f in found])
+        order = np.argsort(terms, kind="stable")
+        self.where = np.repeat(np.arange(-1, len(entries)), [len(f) for f in found])[order]
+        self.values = values[order]
+        self.starts = np.searchsorted(terms[order], np.arange(len(weights) + 1)).tolist()
 
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        v = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = math.sqrt(sum(x * x for x in v.values())) or 1.0
-        return {t: x / norm for t, x in v.items()}
+        v = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.weights[np.fromiter(counts, int, len(counts))]
+        return dict(zip(counts, (v / (np.linalg.norm(v) or 1.0)).tolist()))
 
     def nearest(self, counts: dict[int, int], k: int) -> list[tuple[float, int]]:
         """The k entries of largest cosine as (cosine, entry), ties by entry."""
-        query = [(t, w) for t, w in self.vector(counts).items() if t in self.postings]
-        if not query:
-            return []
-        bound = sum(w * self.maxima[t] for t, w in query)
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] < -best[-1][0] - 1e-12:
-                break
-            scores = np.zeros(self.block)
-            for t, w in query:
-                where, weight, at = self.postings[t]
-                part = slice(at[b], at[b + 1])
-                scores[where[part] - b * self.block] += w * weight[part]
-            best = sorted(best + [(-round(float(scores[i]), 12), int(b) * self.block + int(i)) for i in np.flatnonzero(scores)])[:k]
-        return [(-s, e) for s, e in best]
+        query = self.vector(dict(sorted(counts.items())))
+        parts = [slice(self.starts[t], self.starts[t + 1]) for t in query]
+        values = np.concatenate([self.values[p] for p in parts])
+        values *= np.repeat(np.fromiter(query.values(), float, len(query)), [p.stop - p.start for p in parts])
+        scores = np.bincount(np.concatenate([self.where[p] for p in parts]), values, len(self.ids)).round(12)
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        at = np.flatnonzero((scores >= least) & (scores > 0))
+        at = at[np.argsort(-scores[at], kind="stable")][:k]
+        return list(zip(scores[at].tolist(), at.tolist()))
 
     def score(self, counts: dict[int, int], k: int = 15) -> tuple[float, list[int]]:
         """Toxic share of the nearest examples' votes, and the nearest examples' ids.
@@ -133,34 +101,25 @@ class ExampleIndex:
         A vote weighs cosine / (distance + 0.1); one vote of weight 1 for the
         share among all examples keeps thin evidence near that share.
         """
-        if not counts:
+        near = self.nearest(counts, k) if counts else []
+        if not near:
             return self.score_without_terms, []
-        key = tuple(sorted(counts.items()))
-        if key not in self.known:
-            near = self.nearest(counts, k)
-            vote = np.array([s / (1.1 - s) for s, _ in near])
-            at = [e for _, e in near]
-            share = (vote @ self.toxic[at] + self.base) / (vote @ self.sizes[at] + 1) if near else self.score_without_terms
-            if len(self.known) > 100_000:
-                self.known.clear()
-            self.known[key] = float(min(max(share, 0.0), 1.0)), [self.ids[e] for e in at[:5]]
-        return self.known[key]
-
-
-def choose_terms(stats: pd.DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """Terms whose toxic share stands out beyond chance, strongest first.
-
-    ``stats`` holds term, toxic and clean (examples of each class having the
-    term).  The measure is the log-likelihood ratio of the term's presence.
+        vote = np.array([s / (1.1 - s) for s, _ in near])
+        at = [e for _, e in near]
+        share = (vote @ self.toxic[at] + self.base) / (vote @ self.sizes[at] + 1)
+        return float(min(max(share, 0.0), 1.0)), self.ids[at[:5]].tolist()
+
+
+def likelihood_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How surely each term tells toxic from clean examples; 0 if it does not.
+
+    ``toxic`` and ``clean`` hold how many examples of each class have the term.
     """
-    a, b = stats["toxic"].to_numpy(float), stats["clean"].to_numpy(float)
+    a, b = toxic.astype(float), clean.astype(float)
     n = max(n_toxic + n_clean, 1)
     part = lambda x, e: np.where(x > 0, x * np.log(np.maximum(x, 1e-12) / np.maximum(e, 1e-12)), 0.0)
-    g2 = 2 * (part(a, (a + b) * n_toxic / n) + part(b, (a + b) * n_clean / n)
-              + part(n_toxic - a, (n - a - b) * n_toxic / n) + part(n_clean - b, (n - a - b) * n_clean / n))
-    rate = (a + 0.5) / (n_toxic + 1) / ((b + 0.5) / (n_clean + 1))
-    order = stats.assign(g2=g2)[(g2 > 15) & (rate > 4)].sort_values(["g2", "term"], ascending=[False, True])
-    return order["term"].head(max_terms).tolist()
+    return np.maximum(0.0, 2 * (part(a, (a + b) * n_toxic / n) + part(b, (a + b) * n_clean / n)
+                                + part(n_toxic - a, (n - a - b) * n_toxic / n) + part(n_clean - b, (n - a - b) * n_clean / n)))
 
 
 def near_copy_key(text: str | None) -> int:
@@ -175,26 +134,12 @@ def _keyed(batches):
         yield pa.RecordBatch.from_arrays([*batch.columns, keys], [*batch.schema.names, "near"])
 
 
-def _term_stats(batches):
-    """Per term, how many toxic and clean examples have it; partial sums of bounded size."""
-    found: dict[str, list[int]] = {}
-
-    def flush():
-        table = pa.RecordBatch.from_pydict({
-            "term": pa.array(list(found), pa.string()),
-            "toxic": pa.array([v[1] for v in found.values()], pa.int64()),
-            "clean": pa.array([v[0] for v in found.values()], pa.int64()),
-        })
-        found.clear()
-        return table
-
+def _example_words(batches):
     for batch in batches:
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            for term in terms_of(text or ""):
-                found.setdefault(term, [0, 0])[toxic] += 1
-            if len(found) > 300_000:
-                yield flush()
-    yield flush()
+        found = [count_words(t) for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("toxic"), pa.array([list(f) for f in found], pa.list_(pa.string())),
+             pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))], ["doc_id", "toxic", "words", "counts"])
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -215,52 +160,51 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     return texts.join(F.broadcast(first.select("doc_id")), "doc_id", "left_semi")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 500,
-                   neighbours: int = 15) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, neighbours: int = 15) -> DataFrame:
     """doc_id, score (0 to 1) and evidence (ids of the nearest examples) for every document.
 
     ``docs`` needs doc_id and text; other columns are ignored.  ``labels``
     needs doc_id and toxic, and holds only what may be learnt from.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     docs = docs.select("doc_id", "text")
-    examples = sample_examples(docs, labels.select("doc_id", "toxic"), max_examples)
-    sizes = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-    stats = (
-        examples.select("text", "toxic").mapInArrow(_term_stats, "term string, toxic long, clean long")
-        .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= 3) & (F.col("toxic") * n_clean > 3 * F.col("clean") * n_toxic))
-    )
-    terms = choose_terms(stats.toPandas(), n_toxic, n_clean, max_terms)
-
-    def count_terms(batches):
-        counter = TermCounter(terms)
+    examples = sample_examples(docs, labels.select("doc_id", "toxic"), max_examples).select("doc_id", "toxic", "text")
+    examples = examples.mapInArrow(_example_words, "doc_id long, toxic int, words array<string>, counts array<int>").toArrow().sort_by("doc_id").combine_chunks()
+    toxic = examples["toxic"].to_numpy()
+    words = examples["words"].combine_chunks()
+    ends = np.cumsum([0, *pc.list_value_length(words).to_pylist()])
+    encoded = words.flatten().dictionary_encode()
+    terms, of = encoded.indices.to_numpy(), np.repeat(toxic, np.diff(ends))
+    number = context.broadcast({w: i for i, w in enumerate(encoded.dictionary.to_pylist())})
+    size = len(encoded.dictionary)
+
+    def count_documents(batches):
+        known, found, n = number.value, np.zeros(size, dtype=np.int64), 0
         for batch in batches:
-            found = [counter.count(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array([sorted(f) for f in found], pa.list_(pa.int32())),
-                 pa.array([[f[t] for t in sorted(f)] for f in found], pa.list_(pa.int32()))], ["doc_id", "terms", "counts"])
-
-    counts = paths.save_table(docs.mapInArrow(count_terms, "doc_id long, terms array<int>, counts array<int>"), "toxicity-terms")
-    frequency = np.zeros(len(terms))
-    for row in counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequency[row["term"]] = row["count"]
-    idf = np.log((1 + counts.count()) / (1 + frequency)) + 1
-    rows = (
-        counts.join(F.broadcast(examples.select("doc_id", "toxic")), "doc_id")
-        .groupBy("doc_id", "toxic").agg(F.min(F.struct("terms", "counts")).alias("found"))
-        .select("doc_id", "toxic", "found.*").orderBy("doc_id").collect()
-    )
-    index = spark.sparkContext.broadcast(ExampleIndex(
-        [dict(zip(r["terms"], r["counts"])) for r in rows], [r["toxic"] for r in rows], [r["doc_id"] for r in rows], idf))
+            for text in batch.column("text").to_pylist():
+                found[[known[w] for w in set(WORD.findall((text or "").lower())) if w in known]] += 1
+            n += batch.num_rows
+        there = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *there], pa.int32()), pa.array([n, *found[there]], pa.int64())], ["term", "n"])
+
+    # The number of all documents stands under term -1.
+    seen = docs.select("text").mapInArrow(count_documents, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(size + 1)
+    frequency[seen["term"].to_numpy()] = seen["n"].to_numpy()
+    idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
+    having = [np.bincount(terms[of == t], minlength=size) for t in (1, 0)]
+    weights = idf * (1 + likelihood_ratios(*having, int(toxic.sum()), int(len(toxic) - toxic.sum())))
+    counts = examples["counts"].combine_chunks().flatten().to_numpy()
+    vectors = (dict(zip(terms[a:b].tolist(), counts[a:b].tolist())) for a, b in zip(ends, ends[1:]))
+    index = context.broadcast(ExampleIndex(vectors, toxic.tolist(), examples["doc_id"].to_pylist(), weights))
 
     def score(batches):
+        known = number.value
         for batch in batches:
-            pairs = zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist())
-            scored = [index.value.score(dict(zip(t, c)), neighbours) for t, c in pairs]
+            found = [count_words(t) for t in batch.column("text").to_pylist()]
+            scored = [index.value.score({known[w]: n for w, n in f.items() if w in known}, neighbours) for f in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s for s, _ in scored], pa.float64()),
+                [batch.column("doc_id").cast(pa.int64()), pa.array([s for s, _ in scored], pa.float64()),
                  pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
-    return counts.mapInArrow(score, RESULT)
+    return docs.mapInArrow(score, RESULT)

@@ -10,11 +10,11 @@ from sketchgrid.llm import jobs
 from sketchgrid.llm.toxicity import ExampleIndex, score_toxicity
 
 
-def test_pruned_search_finds_the_exact_nearest():
+def test_search_finds_the_exact_nearest():
     draw = random.Random(4)
     vector = lambda: {t: draw.randrange(1, 5) for t in draw.sample(range(30), draw.randrange(1, 6))}
     counts = [vector() for _ in range(700)]
-    index = ExampleIndex(counts, [0] * 700, list(range(700)), np.linspace(1, 4, 30), block=16)
+    index = ExampleIndex(counts, [0] * 700, list(range(700)), np.linspace(1, 4, 30))
     entries = sorted({tuple(sorted(c.items())) for c in counts})
     for query in [vector() for _ in range(50)]:
         q = index.vector(query)
@@ -32,6 +32,19 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
     assert n[0, 0] / (n[0, 0] + n.get((0, 1), 0)) > 0.98
 
 
+def test_rare_toxic_words_count_and_clean_examples_are_evidence(rows):
+    # Made-up documents; each word like "vilea" stands for one that only two toxic documents have.
+    draw = random.Random(2)
+    text = lambda: " ".join(draw.choice("one two three four five six seven eight nine ten".split()) for _ in range(12))
+    letters = "abcdefghij"
+    docs = [(i, f"vile{letters[i // 2]} mean{letters[i // 2]} {text()}" if i < 20 else f"kind{letters[i % 10]} {text()}") for i in range(120)]
+    docs += [(1000 + i, f"vile{c} mean{c}") for i, c in enumerate(letters)] + [(2000 + i, f"kind{c} {text()}") for i, c in enumerate(letters)]
+    got = score_toxicity(rows("doc_id long, text string", *docs), rows("doc_id long, toxic int", *[(i, int(i < 20)) for i in range(120)])).collect()
+    found = {r["doc_id"]: r for r in got}
+    assert all(found[1000 + i]["score"] > 0.5 > found[2000 + i]["score"] for i in range(10))
+    assert all(set(found[1000 + i]["evidence"]) <= {2 * i, 2 * i + 1} and max(found[2000 + i]["evidence"]) >= 20 for i in range(10))
+
+
 def test_odd_rows(rows):
     # Made-up documents; "vile" stands for any word that only toxic ones have.
     draw = random.Random(1)
