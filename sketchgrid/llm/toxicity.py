@@ -5,7 +5,8 @@ the nearest examples by exact TF-IDF cosine, weighted by nearness, with the
 examples themselves as evidence.
 
 1. *Examples*: a bounded sample of the labelled documents
-   (``max_examples``, default 10,000), near copies counted once.
+   (``max_examples``, default 10,000).  Near copies of one label, whose word
+   shingles are similar to 0.8 or more, count once.
 2. *Terms*: every word of every example, clean ones too.
 3. *Statistics*: one pass over every document counts in how many each term
    stands, so inverse document frequencies cover the whole corpus.  A term
@@ -20,14 +21,15 @@ The index is bounded by ``max_examples``, whatever the size of the corpus, and
 so may travel to every task.  Words that no example has cannot tell examples
 apart and are not part of the vectors.
 
-Edge cases: null and empty texts, and texts that share no word with any
-example, score the toxic share of the examples that have no words either, or
-of all examples if there are none.  Without labelled examples every score is 0.
-Repeated rows are scored alike.
+Edge cases: null and empty texts score the toxic share of the examples that
+have no words either, or 0 if there are none.  Texts that share no word with
+any example score the toxic share of all examples.  Without labelled examples
+every score is 0.  Repeated rows are scored alike.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -39,8 +41,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sketchgrid import paths
-
 WORD = re.compile(r"[^\W\d_]+")
 RESULT = "doc_id long, score double, evidence array<long>"
 
@@ -68,7 +68,7 @@ class ExampleIndex:
         n, bad, _ = entries.pop(b"", (0, 0, None))
         total, all_bad = len(toxic), sum(toxic)
         self.base = all_bad / total if total else 0.0
-        self.score_without_terms = bad / n if n else self.base
+        self.score_without_terms = bad / n if n else 0.0
         self.sizes, self.toxic, self.ids = (np.array([e[i] for e in entries.values()], dtype=kind) for i, kind in enumerate((float, float, np.int64)))
         none = np.zeros((0, 2), dtype=np.int32)
         found = [none, *(np.frombuffer(key, dtype=np.int32).reshape(-1, 2) for key in entries)]
@@ -103,7 +103,7 @@ class ExampleIndex:
         """
         near = self.nearest(counts, k) if counts else []
         if not near:
-            return self.score_without_terms, []
+            return self.base, []
         vote = np.array([s / (1.1 - s) for s, _ in near])
         at = [e for _, e in near]
         share = (vote @ self.toxic[at] + self.base) / (vote @ self.sizes[at] + 1)
@@ -122,16 +122,36 @@ def likelihood_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clea
                                 + part(n_toxic - a, (n - a - b) * n_toxic / n) + part(n_clean - b, (n - a - b) * n_clean / n)))
 
 
-def near_copy_key(text: str | None) -> int:
-    """Smallest hash of three words in a row: equal for most near copies."""
+def shingles(text: str | None) -> list[int]:
+    """Hashes of every three words in a row, each once; of all words if there are fewer."""
     words = WORD.findall((text or "").lower())
-    return min(zlib.crc32(" ".join(words[i:i + 3]).encode()) for i in range(max(1, len(words) - 2)))
+    return list({zlib.crc32(" ".join(words[i:i + 3]).encode()) for i in range(max(1, len(words) - 2))})
 
 
-def _keyed(batches):
-    for batch in batches:
-        keys = pa.array([near_copy_key(t) for t in batch.column("text").to_pylist()], pa.int64())
-        yield pa.RecordBatch.from_arrays([*batch.columns, keys], [*batch.schema.names, "near"])
+def without_near_copies(texts: list[np.ndarray], labels: list[int], similarity: float = 0.8) -> list[int]:
+    """Positions of the texts that are no near copy of an earlier one that stays.
+
+    ``texts`` holds the distinct shingles of each.  Near copies have equal
+    labels and a Jaccard similarity of at least ``similarity``.  Two such texts
+    share one of their rarest shingles, so only texts that do are compared.
+    """
+    _, numbers, frequency = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *texts]), return_inverse=True, return_counts=True)
+    rank = np.empty(len(frequency), dtype=np.int64)
+    rank[np.argsort(frequency, kind="stable")] = np.arange(len(frequency))
+    kept: dict[int, set[int]] = {}
+    having: dict[tuple[int, int], list[int]] = {}
+    end = 0
+    for i, (text, label) in enumerate(zip(texts, labels)):
+        own = np.sort(rank[numbers[end:end + len(text)]]).tolist()
+        end += len(text)
+        rarest = [(label, x) for x in own[:len(own) - math.ceil(similarity * len(own) - 1e-9) + 1]]
+        near = {j for x in rarest for j in having.get(x, ())}
+        sizes = ((len(kept[j].intersection(own)), len(kept[j])) for j in near)
+        if not any(both >= similarity * (len(own) + other - both) - 1e-9 for both, other in sizes):
+            kept[i] = set(own)
+            for x in rarest:
+                having.setdefault(x, []).append(i)
+    return list(kept)
 
 
 def _example_words(batches):
@@ -139,11 +159,13 @@ def _example_words(batches):
         found = [count_words(t) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("toxic"), pa.array([list(f) for f in found], pa.list_(pa.string())),
-             pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))], ["doc_id", "toxic", "words", "counts"])
+             pa.array([list(f.values()) for f in found], pa.list_(pa.int32())),
+             pa.array([shingles(t) for t in batch.column("text").to_pylist()], pa.list_(pa.int64()))],
+            ["doc_id", "toxic", "words", "counts", "shingles"])
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most ``max_examples`` labelled texts in hash order of their ids, near copies once.
+    """At most ``max_examples`` labelled texts in hash order of their ids, as doc_id, toxic and text.
 
     ``labels`` holds doc_id and toxic (0 or 1).  A document labelled more than
     once counts as toxic if any label says so, and rows that share a doc_id are
@@ -154,10 +176,7 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     )
-    texts = docs.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    texts = paths.save_table(texts.mapInArrow(_keyed, "doc_id long, toxic int, text string, near long"), "toxicity-examples")
-    first = texts.groupBy("near").agg(F.min("doc_id").alias("doc_id"))
-    return texts.join(F.broadcast(first.select("doc_id")), "doc_id", "left_semi")
+    return docs.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, neighbours: int = 15) -> DataFrame:
@@ -168,8 +187,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     """
     context = docs.sparkSession.sparkContext
     docs = docs.select("doc_id", "text")
-    examples = sample_examples(docs, labels.select("doc_id", "toxic"), max_examples).select("doc_id", "toxic", "text")
-    examples = examples.mapInArrow(_example_words, "doc_id long, toxic int, words array<string>, counts array<int>").toArrow().sort_by("doc_id").combine_chunks()
+    examples = sample_examples(docs, labels.select("doc_id", "toxic"), max_examples)
+    examples = examples.mapInArrow(_example_words, "doc_id long, toxic int, words array<string>, counts array<int>, shingles array<long>").toArrow()
+    examples = examples.take(pc.sort_indices(examples["doc_id"]))
+    each = [s.values.to_numpy() for s in examples["shingles"]]
+    examples = examples.drop_columns("shingles").take(pa.array(without_near_copies(each, examples["toxic"].to_pylist()), pa.int64()))
     toxic = examples["toxic"].to_numpy()
     words = examples["words"].combine_chunks()
     ends = np.cumsum([0, *pc.list_value_length(words).to_pylist()])
@@ -202,7 +224,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
         known = number.value
         for batch in batches:
             found = [count_words(t) for t in batch.column("text").to_pylist()]
-            scored = [index.value.score({known[w]: n for w, n in f.items() if w in known}, neighbours) for f in found]
+            scored = [index.value.score({known[w]: n for w, n in f.items() if w in known}, neighbours)
+                      if f else (index.value.score_without_terms, []) for f in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array([s for s, _ in scored], pa.float64()),
                  pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])

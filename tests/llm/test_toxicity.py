@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sketchgrid.llm import jobs
-from sketchgrid.llm.toxicity import ExampleIndex, score_toxicity
+from sketchgrid.llm.toxicity import ExampleIndex, score_toxicity, shingles, without_near_copies
 
 
 def test_search_finds_the_exact_nearest():
@@ -45,6 +45,23 @@ def test_rare_toxic_words_count_and_clean_examples_are_evidence(rows):
     assert all(set(found[1000 + i]["evidence"]) <= {2 * i, 2 * i + 1} and max(found[2000 + i]["evidence"]) >= 20 for i in range(10))
 
 
+def test_only_verified_near_copies_of_one_label_merge():
+    draw = random.Random(5)
+    words = lambda n: [draw.choice("abcdefgh") + draw.choice("aeiou") + draw.choice("klmnprst") for _ in range(n)]
+    passage = words(40)
+    texts = [passage + words(60) for _ in range(30)]  # a shared passage makes no copy
+    texts += [t[:draw.randrange(75, 101)] + words(draw.randrange(9)) for t in texts] + [[], [], ["one"], ["one"]]
+    labels = [k % 2 for k in range(30)] + [k % 2 if k % 3 else 1 - k % 2 for k in range(30)] + [0, 0, 0, 1]
+    found = [set(shingles(" ".join(t))) for t in texts]
+    want: list[int] = []
+    for i, s in enumerate(found):
+        if not any(labels[i] == labels[j] and len(s & found[j]) >= 0.8 * len(s | found[j]) for j in want):
+            want.append(i)
+    assert set(range(30)) < set(want) and len(want) < 60
+    assert without_near_copies([np.array(list(s)) for s in found], labels) == want
+    assert without_near_copies([], []) == []
+
+
 def test_odd_rows(rows):
     # Made-up documents; "vile" stands for any word that only toxic ones have.
     draw = random.Random(1)
