@@ -9,7 +9,9 @@
    per segment and looked up under its own segment and all that differ in one
    bit.  Segments grow with the logarithm of the number of vectors, so buckets
    stay small, and there are as many tables as finding a pair at the limit with
-   a chance of 99% takes.
+   a chance of 99% takes.  Codes tell on which side of the mean a vector lies, so
+   what counts is the angle of a pair as seen from the mean.  It is wide where
+   vectors share a strong mean; if that takes too many tables, segments are shorter.
 4. *Reranking*: pairs whose whole codes are near are compared by the exact
    cosine of the original vectors in double precision.  No pair below the limit
    links.
@@ -41,12 +43,20 @@ def quantising_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> tupl
     return mean, axes @ rotation
 
 
-def table_shape(vectors: int, cosine: float, miss: float = 0.01) -> tuple[int, int]:
-    """Bits per segment and number of tables for so many vectors."""
-    bits = min(30, max(8, math.ceil(math.log2(max(vectors, 1) / 8 + 1))))
-    flip = math.acos(cosine) / math.pi
-    met = (1 - flip) ** bits + bits * flip * (1 - flip) ** (bits - 1)
-    return bits, max(1, math.ceil(math.log(miss) / math.log(1 - met)))
+def flips_at(cosine: float, sample: np.ndarray) -> np.ndarray:
+    """For each unit vector, the chance that a bit differs from that of a vector at ``cosine`` and as far from the mean."""
+    far = ((sample - sample.mean(axis=0)) ** 2).sum(axis=1)
+    return np.arccos(np.clip(1 - (1 - cosine) / np.maximum(far, 1e-12), -1, 1)) / math.pi
+
+
+def table_shape(vectors: int, flips: list[np.ndarray], miss: float = 0.01, most_tables: int = 32) -> tuple[int, int]:
+    """Bits per segment and number of tables for so many vectors, such that each group of ``flips`` misses few pairs."""
+    for bits in range(min(30, max(8, math.ceil(math.log2(max(vectors, 1) / 8 + 1)))), 1, -1):
+        apart = [1 - (1 - f) ** bits - bits * f * (1 - f) ** (bits - 1) for f in flips]
+        for tables in range(1, most_tables + 1):
+            if all((a ** tables).mean() <= miss for a in apart):
+                return bits, tables
+    return 1, 1  # every vector meets every other
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -56,20 +66,29 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def encode(vectors: DataFrame, bits: int, tables: int, max_sample: int) -> DataFrame:
-    """id, label, size (dimensions) and code: one integer of ``bits`` bits per table."""
+def learning_rows(size: int, rows: np.ndarray | None = None) -> np.ndarray:
+    """Unit vectors to learn from: ``rows``, or the axes both ways if these are too few."""
+    if rows is None or len(rows) <= 2 * size:
+        return np.vstack([np.eye(size), -np.eye(size)])
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def sample_by_size(vectors: DataFrame, max_sample: int) -> dict[int, np.ndarray]:
+    """Unit vectors to learn from, for each number of dimensions in a sample."""
     sample = vectors.orderBy(F.xxhash64("id")).limit(max_sample).select("size", "embedding").toPandas()
-    by_size = {int(n): np.array(g["embedding"].tolist(), dtype=np.float64) for n, g in sample.groupby("size")}
+    return {int(n): learning_rows(int(n), np.array(g["embedding"].tolist(), dtype=np.float64)) for n, g in sample.groupby("size")}
+
+
+def encode(vectors: DataFrame, bits: int, tables: int, by_size: dict[int, np.ndarray]) -> DataFrame:
+    """id, label, size (dimensions) and code: one integer of ``bits`` bits per table."""
     learnt: dict[int, list] = {}
 
     def rotations(size: int) -> list:
         """Enough rotations for all bits; sizes that the sample lacks get random ones."""
         if size not in learnt:
-            rows = by_size.get(size, np.eye(size))
-            rows = rows / np.abs(rows).max(axis=1, keepdims=True)
-            rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-            enough = rows if len(rows) > 2 * size else np.vstack([np.eye(size), -np.eye(size)])
-            learnt[size] = [quantising_rotation(enough, seed) for seed in range(-(-bits * tables // size))]
+            rows = by_size[size] if size in by_size else learning_rows(size)
+            learnt[size] = [quantising_rotation(rows, seed) for seed in range(-(-bits * tables // size))]
         return learnt[size]
 
     for n in by_size:
@@ -92,9 +111,8 @@ def encode(vectors: DataFrame, bits: int, tables: int, max_sample: int) -> DataF
     return vectors.select("id", "label", "size", "embedding").mapInArrow(run, "id long, label string, size int, code array<long>")
 
 
-def near_codes(codes: DataFrame, bits: int, tables: int, cosine: float) -> DataFrame:
-    """Pairs (a, b) of one label that meet in a table and whose codes are as near as the cosine allows, each once."""
-    flip = math.acos(cosine) / math.pi
+def near_codes(codes: DataFrame, bits: int, tables: int, flip: float) -> DataFrame:
+    """Pairs (a, b) of one label that meet in a table and whose codes are as near as bits that differ by ``flip`` allow, each once."""
     most = math.ceil(bits * tables * flip + 5 * math.sqrt(bits * tables * flip * (1 - flip)))
     filed = codes.select(F.col("id").alias("b"), F.col("code").alias("code_b"), "label", "size", F.posexplode("code").alias("table", "value"))
     each = F.array(*[F.lit(1 << i).cast("long") for i in range(bits)])
@@ -141,9 +159,12 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, max_sample:
         rows.where("usable").groupBy("key", "label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
         .withColumn("size", F.size("embedding")), "vectors-distinct")
 
-    bits, tables = table_shape(distinct.count(), cosine)
-    codes = paths.save_table(encode(distinct, bits, tables, max_sample), "vectors-codes")
-    pairs = paths.save_table(near_codes(codes, bits, tables, cosine), "vectors-candidates")
+    by_size = sample_by_size(distinct, max_sample)
+    flips = [flips_at(cosine, rows) for rows in by_size.values()]
+    bits, tables = table_shape(distinct.count(), flips)
+    codes = paths.save_table(encode(distinct, bits, tables, by_size), "vectors-codes")
+    widest = max((float(f.max()) for f in flips), default=0.0)
+    pairs = paths.save_table(near_codes(codes, bits, tables, widest), "vectors-candidates")
     side = lambda name, value: distinct.select(F.col("id").alias(name), F.col("embedding").alias(value))
     compared = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", F.size("x").alias("size"), "x", "y")
     links = paths.save_table(compared.mapInArrow(_cosines(cosine), "a long, b long"), "vectors-links")

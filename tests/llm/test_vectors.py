@@ -31,6 +31,19 @@ def test_recall_and_exact_links(rows):
         assert r["component_id"] <= i and r["kept"] == (r["component_id"] == i) and (r["component_id"] == i or links[i] > 0)
 
 
+def test_recall_where_vectors_share_a_strong_mean(rows):
+    draw = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first, side = unit(draw.standard_normal((1000, 48))), draw.standard_normal((1000, 48))
+    side = unit(side - (side * first).sum(axis=1, keepdims=True) * first)
+    around = np.vstack([first, 0.68 * first + math.sqrt(1 - 0.68**2) * side])
+    data = np.hstack([np.full((2000, 1), math.sqrt(0.8)), math.sqrt(0.2) * around]).astype(np.float32)
+    got = near_duplicate_vectors(rows(VECTORS, *[(i, v.tolist(), 1, None) for i, v in enumerate(data)])).collect()
+    matrix = unit(data.astype(float))
+    near = (matrix @ matrix.T >= 0.93).sum() - 2000
+    assert near >= 2000 and 0.97 * near <= sum(r["n_links"] for r in got) <= near
+
+
 def test_odd_vectors(rows):
     inf, nan = math.inf, math.nan
     same = [1.0, 2.0, 3.0]
