@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,17 +26,20 @@ BLOCK_TAGS = frozenset(
     "tbody td tfoot th thead title tr ul".split())
 # Elements whose content is never text of the page.
 SILENT_TAGS = "script|style|noscript|template|title|textarea|select|button|svg|math|iframe|object|canvas|audio|video|xmp"
-# Elements and words in class, id or role that mark what surrounds the main text.
-SIDE_TAGS = frozenset("nav header footer aside form dialog menu fieldset search".split())
+# Elements and whole names in class, id or role that mark what surrounds the main text.
+SIDE_TAGS = frozenset("nav header footer aside dialog menu fieldset search".split())
 SIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup privacy promo "
-    "promoted promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    "promoted promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice nav-menu newsletter-signup page-footer "
+    "page-header related-articles related-posts share-buttons site-footer site-header site-nav social-links social-share".split())
 # Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|math)(?=[\s/>])[^>]*+(?<=/)>"
     rf"|<(?P<silent>{SILENT_TAGS})(?=[\s/>])[^>]*+(?:>.*?(?:</(?P=silent)\s*+>|\Z)|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[a-z/!?][^>]*+(?:>|\Z)",
@@ -43,6 +47,8 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 OUTSIDE, PLAIN, INSIDE = -1, 0, 1
+# Places that the whole page decides: an article in a marked element, and a form outside articles.
+WRAPPED, FORM = 2, 3
 
 # Labelled blocks: place (-1 beside the article or in an element that marks the surroundings, 0 on a page that has no
 # article element, 1 in the article), words and link density of the block, of the one before and of the one after,
@@ -175,14 +181,15 @@ class _Page:
         if tag in VOID_TAGS:
             return
         place = self.place()
-        names = {w for found in NAMES.findall(attributes) for name in "".join(found).lower().split()
-                 if not name.startswith(("has-", "with-", "no-")) for w in re.split(r"[^a-z]+", name)}
+        names = {name.replace("_", "-") for found in NAMES.findall(attributes) for name in "".join(found).lower().split()}
         if tag in ("html", "body"):
             pass
-        elif tag in SIDE_TAGS or names & SIDE_WORDS:
+        elif tag in SIDE_TAGS or tag != "main" and names & SIDE_WORDS:
             place = OUTSIDE
-        elif tag in ("article", "main") and place != OUTSIDE:
-            place = INSIDE
+        elif tag in ("article", "main"):
+            place = WRAPPED if place in (OUTSIDE, WRAPPED) else INSIDE
+        elif tag == "form":
+            place = FORM if place in (PLAIN, FORM) else OUTSIDE
         self.open.append((tag, place))
 
     def end(self, tag: str) -> None:
@@ -192,6 +199,22 @@ class _Page:
                 return
 
 
+def settle_places(blocks: list[Block]) -> None:
+    """Decide the places that depend on the whole page.
+
+    A form that holds most of the text outside articles wraps the page and marks
+    nothing.  An article in a marked element is the page's article if there is no
+    other and it is longer than the text around it.
+    """
+    words = Counter()
+    for b in blocks:
+        words[b.place] += b.words
+    form = PLAIN if words[FORM] > words[PLAIN] else OUTSIDE
+    wrapped = INSIDE if not words[INSIDE] and words[WRAPPED] > words[PLAIN] + words[FORM] else OUTSIDE
+    for b in blocks:
+        b.place = {FORM: form, WRAPPED: wrapped}.get(b.place, b.place)
+
+
 def text_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, each with white space made single."""
     state, at = _Page(), 0
@@ -209,6 +232,7 @@ def text_blocks(page: str) -> list[Block]:
             (state.end(tag) if m["end"] else state.start(tag, m["attributes"]))
     state.text(page[at:])
     state.close_block()
+    settle_places(state.blocks)
     return state.blocks
 
 

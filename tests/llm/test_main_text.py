@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from sketchgrid.llm.main_text import extract_main_text
+from sketchgrid.llm.main_text import extract_main_text, main_text, trained_tree
 
 PAGES = "page_id long, url string, html string, text int"
 # Made-up pages.
@@ -28,3 +28,14 @@ def test_article_text_only(rows):
     assert texts[7].count("\n") == 49_999
     assert texts[8].startswith("a < b and 'c")
     assert extract_main_text(rows(PAGES)).collect() == []
+
+
+LONG = "Many plain words that make up the text of this page. " * 6
+
+
+def test_marks_on_wrappers_do_not_discard_the_article():
+    article, tree = f"<article><p>{LONG}</p></article>", trained_tree()
+    for page in (f"<form id=f><nav><a href=a>Home</a></nav>{article}</form>", f"<form><div><p>{LONG}</p></div></form>",
+                 f'<div class="layout-with-sidebar">{article}</div>', f'<div class="widget">{article}</div>',
+                 f'<article class="post share-enabled"><p>{LONG}</p></article>', f'<svg width="1" />{article}', f"<math/>{article}"):
+        assert main_text(page, tree) == LONG.strip(), page
