@@ -50,8 +50,7 @@ OUTSIDE, PLAIN, INSIDE = -1, 0, 1
 # Places that the whole page decides: an article in a marked element, and a form outside articles.
 WRAPPED, FORM = 2, 3
 
-# Labelled blocks: place (-1 beside the article or in an element that marks the surroundings, 0 on a page that has no
-# article element, 1 in the article), words and link density of the block, of the one before and of the one after,
+# Labelled blocks: place (-1 in an element that marks the surroundings, 1 in an article, 0 elsewhere), words and link density of the block, of the one before and of the one after,
 # and whether the block is main text.
 LABELLED = """
 -1 3 1.0 0 0.0 4 1.0 0
@@ -69,11 +68,18 @@ LABELLED = """
 1 2 0.0 1 0.0 1 0.0 1
 1 300 0.0 1 0.0 12 0.0 1
 1 40 0.2 90 0.0 2 1.0 1
-1 3 1.0 50 0.0 45 0.0 1
-1 5 1.0 3 1.0 60 0.0 1
 1 15 0.5 30 0.0 20 0.1 1
+1 2 0.5 1 0.0 4 0.0 1
 1 4 0.0 2 1.0 9 0.0 1
-1 1 1.0 0 0.0 0 0.0 1
+1 60 0.7 80 0.0 40 0.1 1
+1 45 0.8 30 0.0 3 1.0 1
+1 3 1.0 50 0.0 45 0.0 0
+1 5 1.0 3 1.0 60 0.0 0
+1 3 1.0 2 1.0 4 1.0 0
+1 4 1.0 60 0.0 3 1.0 0
+1 12 0.9 8 1.0 9 0.9 0
+1 9 0.8 70 0.0 60 0.0 0
+1 2 1.0 5 0.8 0 0.0 0
 0 2 1.0 0 0.0 60 0.0 0
 0 8 0.9 0 0.0 40 0.0 0
 0 3 1.0 80 0.0 0 0.0 0
@@ -239,12 +245,10 @@ def text_blocks(page: str) -> list[Block]:
 def main_text(page: str | None, tree: Node) -> str:
     """The blocks that the tree takes for main text, one per line."""
     blocks = text_blocks(page or "")
-    article = any(b.place == INSIDE for b in blocks)
     around = [Block("", 0, 0.0, PLAIN), *blocks, Block("", 0, 0.0, PLAIN)]
     kept = []
     for before, block, after in zip(around, blocks, around[2:]):
-        place = OUTSIDE if article and block.place == PLAIN else block.place
-        if tree.decide((place, block.words, block.link_density, before.words, before.link_density, after.words, after.link_density)):
+        if tree.decide((block.place, block.words, block.link_density, before.words, before.link_density, after.words, after.link_density)):
             kept.append(block.text)
     return "\n".join(kept)
 

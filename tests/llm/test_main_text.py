@@ -39,3 +39,11 @@ def test_marks_on_wrappers_do_not_discard_the_article():
                  f'<div class="layout-with-sidebar">{article}</div>', f'<div class="widget">{article}</div>',
                  f'<article class="post share-enabled"><p>{LONG}</p></article>', f'<svg width="1" />{article}', f"<math/>{article}"):
         assert main_text(page, tree) == LONG.strip(), page
+
+
+def test_words_and_links_decide_inside_and_beside_articles():
+    tree, link = trained_tree(), "<li><a href=x>Some other page</a></li>"
+    assert main_text(f"<div><p>{LONG}</p></div><article><h2>A teaser</h2></article>", tree).startswith(LONG.strip())
+    assert main_text(f"<article><p>{LONG}</p><ul>{link * 5}</ul><p>{LONG}</p></article>", tree) == f"{LONG.strip()}\n{LONG.strip()}"
+    assert main_text(f"<div>{link * 3}</div><article><p>{LONG}</p></article><div>{link * 3}</div>", tree) == LONG.strip()
+    assert main_text(f"<article><p>{LONG}</p></article><aside><article><p>{LONG}</p></article></aside><form>{LONG[:60]}</form><div>{LONG}</div>", tree).count("\n") == 1
