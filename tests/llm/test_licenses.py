@@ -48,3 +48,19 @@ def test_rows_that_share_an_id_keep_their_own_findings(rows):
             (None, "mit license", None, None), (None, None, None, None)]
     got = sorted((r["doc_id"] or 0, r["n_words"], r["n_base"], r["base_labels"]) for r in scan_licenses(rows(DOCS, *docs)).collect())
     assert got == [(0, 0, 0, ""), (0, 2, 1, "mit"), (1, 1, 0, ""), (1, 2, 1, "mit"), (1, 3, 1, "apache"), (1, 3, 1, "apache")]
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+
+
+def test_the_mit_grant_is_found_without_its_title(rows):
+    # The other files make the words of the grant's first half common.
+    common = "free of charge to any person obtaining a copy of this software and associated documentation files"
+    got = scan_licenses(rows(DOCS, (1, f"Copyright (c) 2020 A. Person\n\n{MIT}", None, None), *[(i, common, None, None) for i in range(2, 9)])).collect()
+    assert {r["doc_id"]: (r["labels"], r["score"]) for r in got} == {1: ("mit", 1.0)} | {i: ("", 0.0) for i in range(2, 9)}
