@@ -27,6 +27,16 @@ def test_one_of_repeated_rows_stays(spark, rows):
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [(0, "no id"), (4, text), (5, "and yet one more"), (5, "another text"), (6, "")]
 
 
+def test_rows_are_judged_by_their_own_texts(spark, rows, tmp_path):
+    # Made-up texts; the id 5 and the missing id stand for several documents each.
+    a, b, leak = ("alpha beta gamma delta epsilon zeta eta theta", "one two three four five six seven eight", "what is the answer to this very question")
+    docs = rows("doc_id long, text string", (3, b), (5, a), (5, b), (7, a), (5, leak), (None, leak), (None, b))
+    rows("item_id long, text string", (1, leak)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = lambda kept: sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect())
+    assert found(corpus_pipeline.drop_near_duplicates(spark, docs, "")) == [(3, b), (5, a), (5, leak)]
+    assert found(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == [(0, b), (3, b), (5, a), (5, b), (7, a)]
+
+
 def test_no_documents(spark, data_dir, rows):
     folder = os.path.join(data_dir, "sf0.001")
     docs = rows("doc_id long, text string, lang string, source string, n_chars long")
