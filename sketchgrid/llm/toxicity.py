@@ -137,18 +137,20 @@ def without_near_copies(texts: list[np.ndarray], labels: list[int], similarity:
     """
     _, numbers, frequency = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *texts]), return_inverse=True, return_counts=True)
     rank = np.empty(len(frequency), dtype=np.int64)
+    once = int((frequency == 1).sum())  # these come first in rank and are shared by no other text
     rank[np.argsort(frequency, kind="stable")] = np.arange(len(frequency))
-    kept: dict[int, set[int]] = {}
+    kept: dict[int, np.ndarray] = {}
     having: dict[tuple[int, int], list[int]] = {}
     end = 0
     for i, (text, label) in enumerate(zip(texts, labels)):
-        own = np.sort(rank[numbers[end:end + len(text)]]).tolist()
+        own = np.sort(rank[numbers[end:end + len(text)]])
         end += len(text)
-        rarest = [(label, x) for x in own[:len(own) - math.ceil(similarity * len(own) - 1e-9) + 1]]
+        rarest = own[:len(own) - math.ceil(similarity * len(own) - 1e-9) + 1]
+        rarest = [(label, x) for x in rarest[rarest >= once].tolist()]
         near = {j for x in rarest for j in having.get(x, ())}
-        sizes = ((len(kept[j].intersection(own)), len(kept[j])) for j in near)
+        sizes = ((len(np.intersect1d(kept[j], own, assume_unique=True)), len(kept[j])) for j in near)
         if not any(both >= similarity * (len(own) + other - both) - 1e-9 for both, other in sizes):
-            kept[i] = set(own)
+            kept[i] = own
             for x in rarest:
                 having.setdefault(x, []).append(i)
     return list(kept)
