@@ -8,9 +8,12 @@ from sketchgrid.llm.decontamination import contaminated
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string, doc_id int"
 
 
-def shingles(text: str | None) -> set:
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
+def split(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+
+
+def shingles(words: list[str], width: int) -> set:
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if width else set()
 
 
 def test_matches_are_those_of_all_pairs(rows):
@@ -28,7 +31,8 @@ def test_matches_are_those_of_all_pairs(rows):
     want = {}
     for d, text in enumerate(texts):
         for i, item in enumerate(benchmark):
-            there, asked = shingles(text), shingles(item)
+            width = min(5, len(split(item)))
+            there, asked = shingles(split(text), width), shingles(split(item), width)
             if asked and len(there & asked) / len(asked) >= 0.8:
                 want[d, i] = len(there & asked)
     assert len(want) >= 15
@@ -42,3 +46,9 @@ def test_repeated_rows_match_once_and_missing_ids_never(rows):
     items = rows(ITEMS, (5, text, None), (5, text, None), (None, text, None))
     assert [(r["doc_id"], r["item_id"], r["containment"]) for r in contaminated(docs, items).collect()] == [(1, 5, 1.0)]
     assert contaminated(rows(DOCS), items).collect() == [] == contaminated(docs, rows(ITEMS)).collect()
+
+
+def test_short_items_are_found_inside_longer_documents(rows):
+    docs = rows(DOCS, (1, "before it, who wrote Hamlet? and after it", None), (2, "who once wrote hamlet", None), (3, "Who wrote Hamlet", None))
+    got = contaminated(docs, rows(ITEMS, (7, "Who wrote Hamlet?", None))).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["n_shingles"], r["containment"]) for r in got) == [(1, 7, 1, 1.0), (3, 7, 1, 1.0)]
