@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sketchgrid import paths
-from sketchgrid.llm import decontamination, licenses, main_text, mixing, simhash, tokens, toxicity, urls, vectors, warc
+from sketchgrid.llm import decontamination, licenses, main_text, mixing, pieces, simhash, tokens, toxicity, urls, vectors, warc
 
 URL_RULES = {
     "com/": "allow",
@@ -101,3 +101,12 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that stands in a document."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a SentencePiece vocabulary, decode them again and report digests of both."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = pieces.decode_ids(pieces.encode_texts(_table(spark, folder, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
