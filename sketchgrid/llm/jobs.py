@@ -7,12 +7,13 @@ One function of (spark, folder) per job.  Files that a job writes go under
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sketchgrid import paths
-from sketchgrid.llm import decontamination, licenses, main_text, mixing, pieces, simhash, tokens, toxicity, urls, vectors, warc
+from sketchgrid.llm import decontamination, licenses, main_text, merkle, mixing, pieces, simhash, tokens, toxicity, urls, vectors, warc
 
 URL_RULES = {
     "com/": "allow",
@@ -110,3 +111,15 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against a Merkle tree of all, with the texts of a fifth of them in lower case."""
+    docs = _table(spark, folder, "documents")
+    before, text = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], F.col("text")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    leaf = merkle.leaf_digest(*before, text)
+    claimed = F.when(changed, merkle.leaf_digest(*before, lower)).otherwise(leaf)
+    proven = merkle.prove_documents(docs.select("doc_id", "source", leaf.alias("leaf"), claimed.alias("claimed")))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
