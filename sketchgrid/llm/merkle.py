@@ -121,8 +121,8 @@ def leaf_text(columns: list[Column]) -> Column:
     return F.concat(*[F.when(t.isNull(), "-").otherwise(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t)) for t in texts])
 
 
-def leaf_digest(*columns: Column) -> Column:
-    return F.unhex(F.sha2(leaf_text(list(columns)), 256))
+def leaf_digest(columns: list[Column]) -> Column:
+    return F.unhex(F.sha2(leaf_text(columns), 256))
 
 
 def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
@@ -231,15 +231,23 @@ def _fold_claims(blocks: DataFrame) -> DataFrame:
         run, "of string, doc_id long, leaf string, proof_sha256 string, folded_root string")
 
 
-def prove_documents(leaves: DataFrame, levels: int = 3) -> DataFrame:
-    """Hash ``leaves`` into one tree and fold what is claimed of each document back to a root.
+def prove_documents(docs: DataFrame, fields: list[str], claimed_text: str | None = None, levels: int = 3) -> DataFrame:
+    """Hash ``docs`` into one tree, and fold each document back to a root along its siblings.
 
-    ``leaves``: doc_id, source, leaf (binary digest) and claimed (the digest of the
-    document as someone else has it).  Returns doc_id, leaf, subroot (of its
-    source), root, proof_sha256 (of all siblings on its way up, as hex text, in
-    order) and folded_root, which equals root only if the claimed digest is right.
+    A leaf covers the document's ``fields``.  ``claimed_text`` names a column with
+    the texts as someone else has them; they are then what is folded back.
+
+    Returns doc_id, leaf, subroot (of its source), root, proof_sha256 (of all
+    siblings on its way up, as hex text, in order), folded_root, and verified:
+    whether folded_root is the root, as only the right text leads there.
     """
-    documents = leaves.select(F.col("source").alias("tree"), F.col("doc_id").cast("long").alias("doc_id"), F.col("leaf").alias("digest"), "claimed")
+    leaf = leaf_digest([docs[c] for c in fields])
+    claimed = leaf
+    if claimed_text:
+        same = docs["text"].eqNullSafe(docs[claimed_text])
+        claimed = F.when(~same, leaf_digest([docs[claimed_text if c == "text" else c] for c in fields]))
+    documents = docs.select(docs["source"].alias("tree"), docs["doc_id"].cast("long").alias("doc_id"), leaf.alias("digest"), claimed.alias("claimed"))
+    documents = documents.withColumn("claimed", F.coalesce("claimed", "digest"))
     floors = build_floors(_numbered(documents, ["doc_id", "digest", "claimed"]), "documents", levels)
     none = F.lit(None).cast("string")
     roots = tree_roots(floors).select(none.alias("tree"), F.col("tree").alias("source"), F.col("root").alias("digest"))
@@ -248,9 +256,10 @@ def prove_documents(leaves: DataFrame, levels: int = 3) -> DataFrame:
     root = tree_roots(upper).first()  # one row, or none for an empty table
 
     # The way of each source's root among the sources, then of each block in its source.
-    alone = leaves.sparkSession.range(1).select(none.alias("tree"), F.array().cast(WAY).alias("way"))
+    alone = docs.sparkSession.range(1).select(none.alias("tree"), F.array().cast(WAY).alias("way"))
     ways = _ways_below(with_ways(upper, alone)).select("place", "way")
     above = paths.save_table(sources.join(ways, "place").select(F.col("source").alias("tree"), "way", F.lower(F.hex("digest")).alias("subroot")), "merkle-ways")
     proven = _fold_claims(with_ways(floors, above))
     named = proven.join(above.select("tree", "subroot"), F.col("of").eqNullSafe(F.col("tree")))
-    return named.select("doc_id", "leaf", "subroot", F.lit(root["root"].hex() if root else None).alias("root"), "proof_sha256", "folded_root")
+    root = F.lit(root["root"].hex() if root else None).cast("string")
+    return named.select("doc_id", "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified"))

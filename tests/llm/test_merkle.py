@@ -43,9 +43,8 @@ def expected(docs: list[tuple]) -> list[tuple]:
 
 def proven(rows, docs: list[tuple], changed: int, levels: int = 3):
     frame = rows(DOCS, *[(*d, 0, "x", 1) for d in docs])
-    leaf = merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("text"))
-    claimed = F.when(F.col("doc_id") == changed, F.unhex(F.sha2(F.lit("other"), 256))).otherwise(leaf)
-    return merkle.prove_documents(frame.select("doc_id", "source", leaf.alias("leaf"), claimed.alias("claimed")), levels).collect()
+    frame = frame.withColumn("theirs", F.when(F.col("doc_id") == changed, "other").otherwise(F.col("text")))
+    return merkle.prove_documents(frame, ["doc_id", "source", "text"], "theirs", levels).collect()
 
 
 @pytest.mark.parametrize("sizes", [{"a": 1}, {None: 1, "a": 16, "b": 17, "": 1, "Ä": 257}])
@@ -56,7 +55,7 @@ def test_every_digest_matches_whole_levels(rows, sizes):
             docs.append((doc := doc + 7, source, None if doc % 5 == 0 else f"text {doc}"))
     got = proven(rows, docs, changed=7)
     assert sorted(tuple(r)[:5] for r in got) == sorted(expected(docs))
-    assert all((r["folded_root"] == r["root"]) == (r["doc_id"] != 7) for r in got)
+    assert all(r["verified"] == (r["folded_root"] == r["root"]) == (r["doc_id"] != 7) for r in got)
 
 
 def test_trees_of_several_floors(rows):
@@ -64,7 +63,7 @@ def test_trees_of_several_floors(rows):
     docs = [(i, "big" if i % 10 else f"s{i}", f"{i}") for i in range(700)]
     got = proven(rows, docs, changed=300, levels=1)
     assert sorted(tuple(r)[:5] for r in got) == sorted(expected(docs))
-    assert [r["doc_id"] for r in got if r["folded_root"] != r["root"]] == [300]
+    assert [r["doc_id"] for r in got if not r["verified"]] == [300]
 
 
 def test_repeated_rows_missing_ids_and_no_rows(rows):
