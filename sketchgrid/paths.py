@@ -39,6 +39,12 @@ def state_of(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``, 0 if there is nothing."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
 def join(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [x.strip("/") for x in parts[1:]])
 

@@ -10,7 +10,10 @@ Layout under the index path::
                 the reason it was not indexed
     cells/      batch=<b>/grid_id=<k>/   series_id, dim_1 .. dim_d
     inputs/     batch=<b>/   input_name, first_line_no of the batch's inputs
-    log/        one row per committed batch: seq, batch
+    replaced/   batch=<b>/   series_id, since: rows of that series in batches
+                before number ``since`` no longer count
+    log/        one row per committed batch: seq, batch, whether it replaces
+                series, and the batches it was merged from
     params/     the parameters again, written last: its presence marks a
                 finished index
 
@@ -21,12 +24,16 @@ a failure leaves files no reader looks at; a restart skips the inputs of
 committed batches and redoes the rest under new tokens.  Readers list the
 committed batch folders explicitly, so they never touch unfinished output.
 Writers are assumed to be one at a time.
+
+:mod:`sketchgrid.plans.upkeep` refreshes series and merges small batches.  A
+refreshed series' old rows stay where they are and are left out on reading, so
+old and new cells appear and vanish together, with the log row.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.errors import AnalysisException
@@ -44,11 +51,15 @@ from sketchgrid.params import SketchParams
 PARAMS_DDL = (
     "sketch_size int, grid_dim int, num_grids int, cell_size double, length int, seed bigint, matrix_source string"
 )
-LOG_DDL = "seq int, batch string"
+LOG_DDL = "seq int, batch string, replaces boolean, merged array<string>"
+REPLACED_DDL = "series_id bigint, since int"
 INPUTS_DDL = "input_name string, first_line_no bigint"
 
 BatchHook = Callable[[str, str], None]
 
+# Stored bytes per partition of a compaction.
+COMPACT_BYTES = 256 << 20
+
 # How per-series arithmetic runs: "arrow" (vectorised NumPy in tasks) or "sql".
 DEFAULT_ENGINE = "arrow"
 
@@ -67,6 +78,7 @@ class SeriesIndex:
     matrix: list[list[float]]
     batches: list[str]
     matrix_source: str = "seeded"
+    replacing: list[str] = field(default_factory=list)  # the batches that replace series of earlier ones
 
     @property
     def dims(self) -> list[str]:
@@ -86,6 +98,21 @@ class SeriesIndex:
                 return None
             raise
 
+    def replaced(self) -> DataFrame:
+        """series_id, since: the number of the batch before which a series' rows no longer count."""
+        if not self.replacing:
+            return self.spark.createDataFrame([], REPLACED_DDL)
+        folders = [paths.join(self.path, "replaced", f"batch={b}") for b in self.replacing]
+        return self.spark.read.schema(REPLACED_DDL).parquet(*folders).groupBy("series_id").agg(F.max("since").alias("since"))
+
+    def _with_counts(self, df: DataFrame) -> DataFrame:
+        """``df`` (with series_id and batch) with ``counts``: false for rows that a later batch replaced."""
+        if not self.replacing:
+            return df.withColumn("counts", F.lit(True))
+        number = F.substring_index(F.substring(F.col("batch"), 2, 100), "-", 1).cast("int")
+        return df.join(self.replaced(), "series_id", "left").withColumn(
+            "counts", F.col("since").isNull() | (number >= F.col("since"))).drop("since")
+
     def cells(self) -> DataFrame:
         """series_id, grid_id, dim_1 .. dim_d of every indexed series."""
         df = self._read("cells")
@@ -93,7 +120,7 @@ class SeriesIndex:
         if df is None:
             ddl = "series_id bigint, grid_id int, " + ", ".join(f"{d} bigint" for d in self.dims)
             return self.spark.createDataFrame([], ddl)
-        return df.select(F.col("series_id"), F.col("grid_id").cast("int"), *[F.col(d) for d in self.dims])[cols]
+        return self._with_counts(df).where("counts").select("series_id", F.col("grid_id").cast("int"), *self.dims)[cols]
 
     def versions(self) -> DataFrame:
         df = self._read("versions")
@@ -103,7 +130,18 @@ class SeriesIndex:
                 "series_id bigint, input_name string, first_line_no bigint, rows bigint, n_points int, "
                 "points array<double>, mean double, std double, reason string, batch string, status string",
             )
-        return df
+        if not self.replacing:
+            return df
+        old = (F.col("status") == "indexed") & ~F.col("counts")
+        return self._with_counts(df).withColumns({
+            "mean": F.when(~old, F.col("mean")), "std": F.when(~old, F.col("std")),
+            "reason": F.when(old, "replaced").otherwise(F.col("reason")),
+            "status": F.when(old, "quarantined").otherwise(F.col("status"))}).select(*df.columns)
+
+    def _indexed(self) -> DataFrame:
+        """The indexed versions that count; reads no quarantined ones."""
+        df = self._read("versions")
+        return self.versions() if df is None else self._with_counts(df.where(F.col("status") == "indexed")).where("counts")
 
     def series(self, widen: bool = True) -> DataFrame:
         """The indexed version of every series: series_id, input_name,
@@ -112,8 +150,7 @@ class SeriesIndex:
         Readings are widened to double, or left as stored for a plan that
         moves them before it computes with them.
         """
-        v = self.versions().where(F.col("status") == "indexed")
-        return v.select(
+        return self._indexed().select(
             "series_id",
             "input_name",
             "first_line_no",
@@ -129,7 +166,7 @@ class SeriesIndex:
         return v.select("series_id", "input_name", "first_line_no", "rows", "n_points", "reason")
 
     def series_ids(self) -> DataFrame:
-        return self.versions().where(F.col("status") == "indexed").select("series_id")
+        return self._indexed().select("series_id")
 
     def inputs(self) -> DataFrame:
         """input_name, first_line_no of the inputs that the index covers."""
@@ -171,19 +208,32 @@ def _read_params(spark: SparkSession, path: str) -> tuple[SketchParams, str]:
     return p, r["matrix_source"]
 
 
-def _committed(spark: SparkSession, path: str) -> tuple[list[str], int]:
-    """Committed batch tokens and the next seq."""
+def _log(spark: SparkSession, path: str) -> list:
+    """The log's rows in order."""
     log = paths.join(path, "log")
-    if not paths.has_data(spark, log):
-        return [], 0
-    rows = spark.read.schema(LOG_DDL).parquet(log).collect()
-    rows.sort(key=lambda r: r["seq"])
-    batches = [r["batch"] for r in rows]
-    return batches, (rows[-1]["seq"] + 1) if rows else 0
+    rows = spark.read.schema(LOG_DDL).parquet(log).collect() if paths.has_data(spark, log) else []
+    return sorted(rows, key=lambda r: r["seq"])
+
+
+def _live(log: list) -> list:
+    """The log rows of the batches that readers see: those not merged into another."""
+    merged = {b for r in log for b in r["merged"] or ()}
+    return [r for r in log if r["batch"] not in merged]
+
+
+def _committed(spark: SparkSession, path: str) -> tuple[list[str], list[str], int]:
+    """Committed batch tokens, those of them that replace series, and the next seq."""
+    log = _log(spark, path)
+    live = _live(log)
+    return [r["batch"] for r in live], [r["batch"] for r in live if r["replaces"]], log[-1]["seq"] + 1 if log else 0
 
 
-def _commit(spark: SparkSession, path: str, seq: int, batch: str) -> None:
-    spark.createDataFrame([(seq, batch)], LOG_DDL).coalesce(1).write.mode("append").parquet(
+def new_token(seq: int) -> str:
+    return f"b{seq:05d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, path: str, seq: int, batch: str, replaces: bool = False, merged: list[str] | None = None) -> None:
+    spark.createDataFrame([(seq, batch, replaces, merged)], LOG_DDL).coalesce(1).write.mode("append").parquet(
         paths.join(path, "log")
     )
 
@@ -200,8 +250,8 @@ def open_index(spark: SparkSession, path: str) -> SeriesIndex:
         raise IndexStateError(f"index at {path} is unfinished (no params): finish or resume its build first")
     params, source = _read_params(spark, paths.join(path, "params"))
     matrix = matrix_from_table(spark.read.parquet(paths.join(path, "matrix")))
-    batches, _ = _committed(spark, path)
-    return SeriesIndex(spark, path, params, matrix, batches, source)
+    batches, replacing, _ = _committed(spark, path)
+    return SeriesIndex(spark, path, params, matrix, batches, source, replacing)
 
 
 # ---------------------------------------------------------------------------
@@ -274,23 +324,30 @@ def index_batch(
         )
         .alias("reason"),
     )
+    write_batch(spark, path, token, v, params, matrix)
+
+
+def write_batch(spark: SparkSession, path: str, token: str, versions: DataFrame, params: SketchParams, matrix: list[list[float]]) -> None:
+    """Write a batch's versions (with status and reason) and the cells of those that are indexed."""
     ok = F.col("status") == "indexed"
     pts = F.col("points").cast("array<double>")
-    v = materialize(v, "mean", F.when(ok, mean_expr(pts)))
+    v = materialize(versions, "mean", F.when(ok, mean_expr(pts)))
     v = materialize(v, "std", F.when(ok, std_expr(pts, F.col("mean"))))
-    v.write.mode("error").partitionBy("status").parquet(paths.join(path, "versions", f"batch={token}"))
-
-    indexed_rows = spark.read.parquet(paths.join(path, "versions", f"batch={token}", "status=indexed")) if paths.exists(
-        spark, paths.join(path, "versions", f"batch={token}", "status=indexed")
-    ) else None
-    if indexed_rows is None:
-        ddl = "series_id bigint, " + ", ".join(f"{d} bigint" for d in dim_names(params.grid_dim)) + ", grid_id int"
-        spark.createDataFrame([], ddl).write.mode("error").partitionBy("grid_id").parquet(
-            paths.join(path, "cells", f"batch={token}")
-        )
-        return
-    cells = cells_for(indexed_rows, params, matrix)
-    cells.write.mode("error").partitionBy("grid_id").parquet(paths.join(path, "cells", f"batch={token}"))
+    written = paths.join(path, "versions", f"batch={token}")
+    v.write.mode("error").partitionBy("status").parquet(written)
+    indexed = paths.join(written, "status=indexed")
+    if paths.exists(spark, indexed):
+        cells = cells_for(spark.read.parquet(indexed), params, matrix)
+    else:
+        cells = spark.createDataFrame([], "series_id bigint, grid_id int, " + ", ".join(f"{d} bigint" for d in dim_names(params.grid_dim)))
+    write_cells(cells, path, token)
+
+
+def write_cells(cells: DataFrame, path: str, token: str) -> None:
+    """Write cells in files of Spark's advisory partition size, one grid and few of its cells in each row group."""
+    keys = [c for c in cells.columns if c != "series_id"]
+    cells.hint("rebalance", "grid_id").sortWithinPartitions(*keys, "series_id").write.mode("error").partitionBy("grid_id").parquet(
+        paths.join(path, "cells", f"batch={token}"))
 
 
 def cells_for(series: DataFrame, params: SketchParams, matrix: list[list[float]], engine: str | None = None) -> DataFrame:
@@ -333,13 +390,13 @@ def _run_batches(
     hook: BatchHook | None,
     reopen: bool,
 ) -> None:
-    batches, seq = _committed(spark, path)
+    batches, replacing, seq = _committed(spark, path)
     todo = inputs.select("input_name", F.col("first_line_no").cast("bigint").alias("first_line_no"))
     if batches and not reopen:
         done = SeriesIndex(spark, path, params, matrix, batches).inputs()
         todo = todo.join(done.select("input_name"), "input_name", "left_anti")
     for chosen in _line_ranges(todo, parts):
-        token = f"b{seq:05d}-{uuid.uuid4().hex[:8]}"
+        token = new_token(seq)
         stored = paths.join(path, "inputs", f"batch={token}")
         todo.where(chosen).write.parquet(stored)
         batch = spark.read.schema(INPUTS_DDL).parquet(stored)
@@ -347,7 +404,7 @@ def _run_batches(
             continue
         existing = None
         if batches:
-            existing = SeriesIndex(spark, path, params, matrix, batches).series_ids()
+            existing = SeriesIndex(spark, path, params, matrix, batches, replacing=replacing).series_ids()
         index_batch(spark, path, token, rows, batch, existing, params, matrix)
         if hook:
             hook("written", token)
@@ -450,10 +507,11 @@ def compact_index(index: SeriesIndex, out_path: str, partitions: int | None = No
     if paths.has_data(spark, out_path):
         raise IndexStateError(f"{out_path} is not empty; compaction writes to a new path")
     _copy_meta(spark, index, out_path)
-    token = f"b00000-{uuid.uuid4().hex[:8]}"
+    token = new_token(0)
     keys = ["grid_id", *index.dims]
     cells = index.cells()
-    n = partitions or spark.sparkContext.defaultParallelism
+    stored = paths.size_of(spark, paths.join(index.path, "cells")) + paths.size_of(spark, paths.join(index.path, "versions"))
+    n = partitions or max(spark.sparkContext.defaultParallelism, stored // COMPACT_BYTES)
     (
         cells.repartitionByRange(n, *keys, "series_id")
         .sortWithinPartitions(*keys, "series_id")
@@ -487,7 +545,7 @@ def merge_indexes(a: SeriesIndex, b: SeriesIndex, out_path: str) -> SeriesIndex:
     if paths.has_data(spark, out_path):
         raise IndexStateError(f"{out_path} is not empty; merging writes to a new path")
     _copy_meta(spark, a, out_path)
-    token = f"b00000-{uuid.uuid4().hex[:8]}"
+    token = new_token(0)
     a_ids = a.series_ids()
     b_new_ids = b.series_ids().join(a_ids, "series_id", "left_anti")
     av = a.versions().drop("batch")
