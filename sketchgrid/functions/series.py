@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reasons a series cannot be indexed or searched, in the order they are tested.
-REASONS = ("null_points", "wrong_length", "bad_value", "constant")
+REASONS = ("null_points", "wrong_length", "too_short", "bad_value", "constant")
 
 _INF = float("inf")
 
@@ -21,20 +21,23 @@ def finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(_INF))
 
 
-def unusable_reason(points: Column, length: int) -> Column:
+def unusable_reason(points: Column, length: int | None, least: int = 2) -> Column:
     """The first rule a series breaks, or null when it can be indexed.
 
     null_points   the array is null
     wrong_length  not exactly ``length`` readings (empty included)
+    too_short     where any length will do (``length`` is None): fewer than ``least``
     bad_value     a reading is null, NaN or infinite
     constant      all readings are equal (the standard deviation is 0)
 
     Constants are detected on the readings, not on a computed standard
     deviation, which rounding need not bring to exactly 0.
     """
+    null = F.when(points.isNull(), F.lit("null_points"))
+    size = F.size(points)
+    sized = null.when(size < least, F.lit("too_short")) if length is None else null.when(size != F.lit(length), F.lit("wrong_length"))
     return (
-        F.when(points.isNull(), F.lit("null_points"))
-        .when(F.size(points) != F.lit(length), F.lit("wrong_length"))
+        sized
         .when(~F.forall(points, finite), F.lit("bad_value"))
         .when(F.array_min(points) == F.array_max(points), F.lit("constant"))
     )

@@ -509,3 +509,53 @@ SELECT s.cell_size::INTEGER AS cell_size, t.threshold::DOUBLE AS threshold, t.cu
 FROM sizes s CROSS JOIN sweep_thresholds t
 LEFT JOIN counts c ON c.cell_size = s.cell_size AND c.threshold = t.threshold
 LEFT JOIN recall_sums r ON r.cell_size = s.cell_size AND r.threshold = t.threshold"""
+
+# Each series by its newest usable delivery instead of its first.
+REFRESHED_CELLS_SQL = INDEXED_CELLS_SQL.replace("ORDER BY first_line_no) AS rn", "ORDER BY first_line_no DESC) AS rn")
+
+# The nearest other series of each; distances below 0.000001 are rounding.
+UNUSUAL_SERIES_SQL = _WITH_SEARCH + """,
+pairs AS (
+    SELECT a.id, b.id AS neighbor_id,
+           sqrt(list_reduce(list_transform(a.z, lambda x, i: (b.z[i] - x) * (b.z[i] - x)), lambda s, t: s + t)) AS exact
+    FROM zs a JOIN zs b ON a.side = 's' AND b.side = 's' AND a.id <> b.id
+),
+nearest AS (
+    SELECT id, neighbor_id, CASE WHEN exact < 0.000001 THEN 0.0 ELSE exact END AS distance FROM pairs
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY CASE WHEN exact < 0.000001 THEN 0.0 ELSE exact END, neighbor_id) = 1
+)
+SELECT row_number() OVER (ORDER BY distance DESC, id)::INTEGER AS rank, id AS series_id, neighbor_id, distance
+FROM nearest QUALIFY rank <= 100"""
+
+INPUT_NOVELTY_SQL = _WITH_SEARCH + """,
+placed AS (SELECT x.id, x.input_name, i.first_line_no FROM indexed x JOIN inputs i USING (input_name)),
+known AS (
+    SELECT DISTINCT a.id FROM (
+        SELECT a.id, b.id AS other FROM cells a
+        JOIN cells b ON a.grid_id = b.grid_id AND a.dim_1 = b.dim_1 AND a.dim_2 = b.dim_2 AND a.side = 's' AND b.side = 's'
+        GROUP BY a.id, b.id HAVING count(*) > 9
+    ) a JOIN placed p ON p.id = a.id JOIN placed e ON e.id = a.other AND e.first_line_no < p.first_line_no
+)
+SELECT input_name, first_line_no, count(*)::BIGINT AS indexed, count(k.id)::BIGINT AS known, (count(*) - count(k.id)) / count(*) AS novelty
+FROM placed p LEFT JOIN known k ON k.id = p.id GROUP BY input_name, first_line_no"""
+
+# Series of every length from 30 up; position i of matrix row j does not depend on the length.
+ALL_LENGTHS_SQL = "WITH " + _INPUTS + "," + _STORED_VERSIONS.replace("len(points) = 256", "len(points) >= 30") + """,
+zs AS (
+    SELECT id, len(pts) AS n, list_transform(pts, lambda x: (x - mean) / std) AS z FROM (
+        SELECT id, pts, mean, sqrt(list_reduce(list_transform(pts, lambda x: (x - mean) * (x - mean)), lambda a, b: a + b) / len(pts)) AS std
+        FROM (SELECT id, pts, list_reduce(pts, lambda a, b: a + b) / len(pts) AS mean FROM indexed)
+    )
+),
+matrix AS (
+    SELECT n, j, list(CASE WHEN substr(md5('42:' || j || ':' || i), 1, 1) < '8' THEN 1.0 ELSE -1.0 END ORDER BY i)::DOUBLE[] AS w
+    FROM (SELECT DISTINCT n FROM zs), range(30) a(j), range(n) b(i) GROUP BY n, j
+),
+coordinates AS (
+    SELECT id, n, j, trunc(v / 2.0)::BIGINT - CASE WHEN v < 0 THEN 1 ELSE 0 END AS q FROM (
+        SELECT id, zs.n, j, list_reduce(list_transform(z, lambda x, i: x * w[i]), lambda a, b: a + b) AS v FROM zs JOIN matrix m ON zs.n = m.n
+    )
+)
+SELECT id AS series_id, n::INTEGER AS length, (j // 2)::INTEGER AS grid_id,
+       max(CASE WHEN j % 2 = 0 THEN q END) AS dim_1, max(CASE WHEN j % 2 = 1 THEN q END) AS dim_2
+FROM coordinates GROUP BY id, n, j // 2"""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sketchgrid import paths
 from sketchgrid.jobs import common
-from sketchgrid.plans import index as ix
+from sketchgrid.plans import index as ix, upkeep
+from sketchgrid.plans.lengths import build_length_index, length_cells
 
 SPLIT_LINE = 10
 
@@ -72,3 +73,18 @@ def index_parameters(spark: SparkSession, folder: str) -> DataFrame:
         "sketch_size int, grid_dim int, num_grids int, cell_size double, length int, seed bigint, "
         "matrix_rows bigint, series bigint",
     )
+
+
+def refresh_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Build an index of every listed input, then take the newest usable delivery of each series."""
+    stored, inputs = common.stored(spark, folder), common.inputs(spark, folder)
+    path = paths.new_path(spark, "index")
+    ix.build_index(spark, stored, inputs, path, common.DEFAULT)
+    return upkeep.refresh_index(spark, path, stored, inputs).cells()
+
+
+def index_all_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Index every listed series with the length it has, from 30 readings up."""
+    path = paths.new_path(spark, "index-lengths")
+    build_length_index(spark, common.stored(spark, folder), common.inputs(spark, folder), path, common.DEFAULT)
+    return length_cells(spark, path, common.DEFAULT)

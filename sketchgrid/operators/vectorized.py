@@ -115,6 +115,33 @@ def cells_arrow(
     return df.select(*cols).mapInArrow(run, out_schema)
 
 
+def cells_of_any_length(df: DataFrame, weights: np.ndarray, params: SketchParams, id_col: str = "series_id") -> DataFrame:
+    """id_col, length, grid_id, dim_1 .. dim_d for usable series of any length.
+
+    ``df``: id_col, points, mean, std.  ``weights`` has a row per sketch value and a
+    column per position of the longest series; a shorter one uses the first columns.
+    """
+    dims, grids = dim_names(params.grid_dim), params.num_grids
+    schema = pa.schema([pa.field(id_col, pa.int64()), pa.field("length", pa.int32()), pa.field("grid_id", pa.int32())]
+                       + [pa.field(x, pa.int64()) for x in dims])
+    ddl = f"{id_col} bigint, length int, grid_id int, " + ", ".join(f"{x} bigint" for x in dims)
+
+    def run(batches):
+        for b in batches:
+            lengths = b.column("points").value_lengths().to_numpy(zero_copy_only=False)
+            for n in np.unique(lengths).tolist():
+                same = b.take(pa.array(np.flatnonzero(lengths == n)))
+                ids, mean, std = (same.column(c).to_numpy(zero_copy_only=False) for c in (id_col, "mean", "std"))
+                z = (_matrix_rows(same, "points", n) - mean[:, None]) / std[:, None]
+                q = _quantize(_sketch(z, weights[:, :n]), float(params.cell_size))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids, grids)), pa.array(np.full(len(ids) * grids, n, dtype=np.int32)),
+                     pa.array(np.tile(np.arange(grids, dtype=np.int32), len(ids))),
+                     *[pa.array(q[:, t::len(dims)].reshape(-1)) for t in range(len(dims))]], schema=schema)
+
+    return df.select(id_col, "points", "mean", "std").mapInArrow(run, ddl)
+
+
 def sketch_arrow(df: DataFrame, matrix: list[list[float]], params: SketchParams, id_col: str = "series_id") -> DataFrame:
     """id_col, sketch array<double> for usable series with stored mean and std."""
     r = np.asarray(matrix, dtype=np.float64)

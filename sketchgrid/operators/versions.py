@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from sketchgrid.functions.series import unusable_reason
 
 
-def input_versions(rows: DataFrame, inputs: DataFrame, length: int) -> DataFrame:
+def input_versions(rows: DataFrame, inputs: DataFrame, length: int | None, least: int = 2) -> DataFrame:
     """One row per (series_id, input_name) of the listed inputs.
 
+    A version has exactly ``length`` readings or, if that is None, at least ``least``.
+
     ``rows``: series_id, input_name, points (any numeric array).
     ``inputs``: input_name, first_line_no (unlisted inputs drop out here).
     Columns: series_id, input_name, first_line_no, rows, n_points, points
@@ -49,11 +51,11 @@ def input_versions(rows: DataFrame, inputs: DataFrame, length: int) -> DataFrame
         "rows",
         F.when(agree, F.size("_pmin").cast("int")).alias("n_points"),
         F.when(agree, F.col("_pmin")).alias("points"),
-        F.when(~agree, F.lit("conflicting")).otherwise(unusable_reason(F.col("_pmin"), length)).alias("reason"),
+        F.when(~agree, F.lit("conflicting")).otherwise(unusable_reason(F.col("_pmin"), length, least)).alias("reason"),
     )
 
 
-def query_versions(queries: DataFrame, length: int, id_col: str = "query_id") -> DataFrame:
+def query_versions(queries: DataFrame, length: int | None, id_col: str = "query_id", least: int = 2) -> DataFrame:
     """One row per query id: rows, points (null unless all rows agree) and
     reason (null for a searchable query; else 'conflicting' or the first
     broken validity rule)."""
@@ -69,7 +71,7 @@ def query_versions(queries: DataFrame, length: int, id_col: str = "query_id") ->
         id_col,
         "rows",
         F.when(agree, F.col("_pmin")).alias("points"),
-        F.when(~agree, F.lit("conflicting")).otherwise(unusable_reason(F.col("_pmin"), length)).alias("reason"),
+        F.when(~agree, F.lit("conflicting")).otherwise(unusable_reason(F.col("_pmin"), length, least)).alias("reason"),
     )
 
 

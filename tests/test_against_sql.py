@@ -15,6 +15,8 @@ CASES = [
     ("append_index", index.append_index, X.INDEXED_CELLS_SQL),
     ("compact_index", index.compact_index, X.INDEXED_CELLS_SQL),
     ("merge_indexes", index.merge_indexes, X.INDEXED_CELLS_SQL),
+    ("refresh_index", index.refresh_index, X.REFRESHED_CELLS_SQL),
+    ("index_all_lengths", index.index_all_lengths, X.ALL_LENGTHS_SQL),
     ("index_parameters", index.index_parameters, X.INDEX_PARAMETERS_SQL),
     ("query_cells", search.query_cells, X.QUERY_CELLS_SQL),
     ("probe_cells", search.probe_cells, X.COLLISIONS_SQL),
@@ -42,6 +44,8 @@ CASES = [
     ("exact_knn", neighbours.exact_knn, X.EXACT_KNN_SQL),
     ("search_recall", neighbours.search_recall, X.SEARCH_RECALL_SQL),
     ("cell_size_sweep", neighbours.cell_size_sweep, X.CELL_SIZE_SWEEP_SQL),
+    ("unusual_series", neighbours.unusual_series, X.UNUSUAL_SERIES_SQL),
+    ("input_novelty", neighbours.input_novelty, X.INPUT_NOVELTY_SQL),
     ("self_similarity_join", neighbours.self_similarity_join, X.SELF_SIMILARITY_SQL),
     ("similarity_components", neighbours.similarity_components, X.SIMILARITY_COMPONENTS_SQL),
     ("near_duplicate_groups", neighbours.near_duplicate_groups, X.NEAR_DUPLICATE_GROUPS_SQL),
