@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from sketchgrid import paths
 from sketchgrid.params import SketchParams
 from sketchgrid.plans import index as ix
-from sketchgrid.plans.search import similarity_search
+from sketchgrid.plans.search import prepare_queries, similarity_search
 from sketchgrid.sources.series import QUERY_SCHEMA, STORED_SCHEMA, listed_inputs
-from sketchgrid.streaming import index_append, search as stream_search
+from sketchgrid.streaming import alerts, index_append, search as stream_search
 
 PARAMS = SketchParams(sketch_size=6, grid_dim=2, cell_size=1.0, length=8, seed=5)
 T0 = dt.datetime(2025, 1, 1)
@@ -90,3 +90,26 @@ def test_stream_search_decides_each_query_once(spark, scratch):
     assert got == want and len(got) > 0
     rejected = {r["query_id"]: r["reason"] for r in stream_search.rejections(spark, out).collect()}
     assert rejected == {103: "constant", 104: "conflicting"}
+
+
+def test_alerts_do_not_depend_on_batches_or_repeated_runs(spark, scratch):
+    stored = spark.createDataFrame(stored_rows(), STORED_SCHEMA)
+    inputs = listed_inputs(spark.createDataFrame([(i, f"in/{i}") for i in range(4)], "line_no bigint, line string"))
+    asked = [(i, walk(i * 10 + i % 4)) for i in range(12)]
+    queries = spark.createDataFrame(asked, "query_id bigint, points array<double>")
+    results = []
+    for name, parts in (("each", [[0], [1], [2], [3]]), ("all", [[0, 1, 2, 3]])):
+        path, out = os.path.join(scratch, name), os.path.join(scratch, f"{name}-alerts")
+        watched = None
+        for lines in parts:
+            some = inputs.where(F.col("first_line_no").isin(lines))
+            add = ix.append_index if watched else ix.build_index
+            index = add(spark, path, stored, some) if watched else add(spark, stored, some, path, PARAMS)
+            watched = watched or prepare_queries(queries, index.params, index.matrix)
+            alerts.watch_new_series(index, watched, out, 0.0, 1)
+            alerts.watch_new_series(index, watched, out, 0.0, 1)  # nothing new: no alert comes twice
+        results.append(sorted(map(tuple, alerts.alerts(spark, out).collect())))
+    assert results[0] == results[1]
+    keys = [r[:2] for r in results[0]]
+    last = {tuple(r)[:2] for r in similarity_search(index, queries, 0.0, 1).collect()}
+    assert len(set(keys)) == len(keys) > len(last) and last <= set(keys)
