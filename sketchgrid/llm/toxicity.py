@@ -13,9 +13,8 @@ examples themselves as evidence.
    weighs the more, the more surely it tells toxic from clean examples (by the
    log-likelihood ratio of its presence); no term weighs less than its inverse
    document frequency.
-4. *Search*: an inverted index holds every example under each of its terms.
-   All examples that share a term with a document are compared with it, so the
-   result is the exact top k.
+4. *Search*: an inverted index with block maxima holds every example under each
+   of its terms (:class:`ExampleIndex`).  The result is the exact top k.
 
 The index is bounded by ``max_examples``, whatever the size of the corpus, and
 so may travel to every task.  Words that no example has cannot tell examples
@@ -33,7 +32,6 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -49,65 +47,119 @@ def count_words(text: str | None) -> Counter[str]:
     return Counter(WORD.findall((text or "").lower()))
 
 
+COMMON_TERMS = 512
+BLOCK_EXAMPLES = 256
+DOCUMENTS_AT_ONCE = 128
+ROUNDING = 1e-5  # how far sums of 32-bit products may be off
+
+
 class ExampleIndex:
-    """Exact top-k cosine over example vectors.
+    """Exact top-k cosine over example vectors, by an inverted index with block maxima.
 
-    ``counts`` gives each example's terms and how often it has them, ``weights``
-    each term's weight.  Examples with equal vectors share one entry that holds
-    how many they are and how many are toxic.
+    Example i has ``terms[ends[i]:ends[i + 1]]``, each as often as ``counts`` says;
+    ``weights`` gives each term's weight.  Examples with equal vectors share one
+    entry that holds how many they are and how many are toxic.
+
+    Entries of like length stand together in blocks.  The few terms that most
+    examples have are kept as one matrix per block, with each term's largest value in
+    it; all others as postings.  The postings are summed first.  A block is visited
+    only if its best sum and its maxima could reach the k nearest; what remains near
+    the k-th is then compared exactly.
     """
 
-    def __init__(self, counts: Iterable[dict[int, int]], toxic: list[int], ids: list[int], weights: np.ndarray):
-        self.weights = weights
+    def __init__(self, ends: np.ndarray, terms: np.ndarray, counts: np.ndarray, toxic: np.ndarray, ids: np.ndarray, weights: np.ndarray):
         entries: dict[bytes, list] = {}
-        for c, t, i in zip(counts, toxic, ids):
-            e = entries.setdefault(np.array(sorted(c.items()), dtype=np.int32).tobytes(), [0, 0, i])
-            e[0] += 1
-            e[1] += t
-            e[2] = min(e[2], i)
+        for i, (start, end) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
+            order = np.argsort(terms[start:end])
+            vector = np.stack([terms[start:end][order], counts[start:end][order]]).astype(np.int32)
+            e = entries.setdefault(vector.tobytes(), [0, 0, ids[i]])
+            e[:] = e[0] + 1, e[1] + toxic[i], min(e[2], ids[i])
         n, bad, _ = entries.pop(b"", (0, 0, None))
-        total, all_bad = len(toxic), sum(toxic)
-        self.base = all_bad / total if total else 0.0
+        self.base = float(np.mean(toxic)) if len(toxic) else 0.0
         self.score_without_terms = bad / n if n else 0.0
-        self.sizes, self.toxic, self.ids = (np.array([e[i] for e in entries.values()], dtype=kind) for i, kind in enumerate((float, float, np.int64)))
-        none = np.zeros((0, 2), dtype=np.int32)
-        found = [none, *(np.frombuffer(key, dtype=np.int32).reshape(-1, 2) for key in entries)]
-        terms = np.concatenate(found)[:, 0]
-        values = np.concatenate([np.fromiter(self.vector(dict(f.tolist())).values(), float, len(f)) for f in found])
-        order = np.argsort(terms, kind="stable")
-        self.where = np.repeat(np.arange(-1, len(entries)), [len(f) for f in found])[order]
-        self.values = values[order]
-        self.starts = np.searchsorted(terms[order], np.arange(len(weights) + 1)).tolist()
-
-    def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        v = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.weights[np.fromiter(counts, int, len(counts))]
-        return dict(zip(counts, (v / (np.linalg.norm(v) or 1.0)).tolist()))
-
-    def nearest(self, counts: dict[int, int], k: int) -> list[tuple[float, int]]:
-        """The k entries of largest cosine as (cosine, entry), ties by entry."""
-        query = self.vector(dict(sorted(counts.items())))
-        parts = [slice(self.starts[t], self.starts[t + 1]) for t in query]
-        values = np.concatenate([self.values[p] for p in parts])
-        values *= np.repeat(np.fromiter(query.values(), float, len(query)), [p.stop - p.start for p in parts])
-        scores = np.bincount(np.concatenate([self.where[p] for p in parts]), values, len(self.ids)).round(12)
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        at = np.flatnonzero((scores >= least) & (scores > 0))
-        at = at[np.argsort(-scores[at], kind="stable")][:k]
-        return list(zip(scores[at].tolist(), at.tolist()))
-
-    def score(self, counts: dict[int, int], k: int = 15) -> tuple[float, list[int]]:
-        """Toxic share of the nearest examples' votes, and the nearest examples' ids.
+        vectors = sorted(entries, key=len)
+        self.sizes, self.toxic, self.ids = (np.array([entries[v][i] for v in vectors], dtype=kind) for i, kind in enumerate((float, float, np.int64)))
+        pairs = [np.frombuffer(v, dtype=np.int32).reshape(2, -1) for v in vectors]
+        self.ends = np.cumsum([0, *[p.shape[1] for p in pairs]])
+        self.terms, self.counts = np.concatenate([np.zeros((2, 0), dtype=np.int32), *pairs], axis=1)
+        self.weights = weights
+
+    def _open(self) -> None:
+        """Lay out matrices and postings, once in each process that searches."""
+        size, n = len(self.weights), len(self.ids)
+        self.values = (1 + np.log(self.counts)) * self.weights[self.terms]
+        where = np.repeat(np.arange(n), np.diff(self.ends))
+        self.values /= np.sqrt(np.bincount(where, self.values**2, n))[where]
+        having = np.bincount(self.terms, minlength=size)
+        common = np.argsort(-having, kind="stable")[:COMMON_TERMS]
+        self.column = np.full(size, -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[self.terms]
+        self.matrix = np.zeros((n, len(common)), dtype=np.float32)
+        self.matrix[where[column >= 0], column[column >= 0]] = self.values[column >= 0]
+        self.firsts = np.arange(0, n, BLOCK_EXAMPLES)
+        self.most = np.maximum.reduceat(self.matrix, self.firsts, axis=0).T if n else self.matrix.T
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(self.terms[rare], kind="stable")]
+        self.at, self.of = where[rare], self.values[rare]
+        self.starts = np.searchsorted(self.terms[rare], np.arange(size + 1))
+
+    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        terms = np.array(sorted(counts), dtype=np.int64)
+        v = (1 + np.log([counts[t] for t in terms.tolist()])) * self.weights[terms]
+        return terms, v / (np.linalg.norm(v) or 1.0)
+
+    def nearest(self, queries: list[dict[int, int]], k: int) -> list[list[tuple[float, int]]]:
+        """For each query the k entries of largest cosine as (cosine, entry), ties by entry."""
+        if not hasattr(self, "values"):
+            self._open()
+        n = len(self.ids)
+        if not n:
+            return [[] for _ in queries]
+        vectors = [self.vector(q) for q in queries]
+        scores = np.zeros((len(queries), n), dtype=np.float32)
+        common = np.zeros((len(queries), self.matrix.shape[1]), dtype=np.float32)
+        for i, (terms, v) in enumerate(vectors):
+            column = self.column[terms]
+            common[i, column[column >= 0]] = v[column >= 0]
+            terms, v = terms[column < 0], v[column < 0]
+            starts, ends = self.starts[terms], self.starts[terms + 1]
+            parts = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
+            if parts:
+                scores[i] = np.bincount(np.concatenate([self.at[p] for p in parts]),
+                                        np.concatenate([self.of[p] for p in parts]) * np.repeat(v, ends - starts), n)
+        least = np.partition(scores, -k, axis=1)[:, -k] if n > k else np.zeros(len(queries), dtype=np.float32)
+        reach = np.maximum.reduceat(scores, self.firsts, axis=1) + common @ self.most
+        for b, first in enumerate(self.firsts.tolist()):
+            visit = np.flatnonzero(reach[:, b] >= least - ROUNDING)
+            block = slice(first, first + BLOCK_EXAMPLES)
+            scores[visit, block] += common[visit] @ self.matrix[block].T
+        if n > k:
+            least = np.partition(scores, -k, axis=1)[:, -k]
+        query, out = np.zeros(len(self.weights)), []
+        for row, floor, (terms, v) in zip(scores, least, vectors):
+            query[terms] = v
+            found = []
+            for e in np.flatnonzero((row >= floor - ROUNDING) & (row > 0)).tolist():
+                own = slice(self.ends[e], self.ends[e + 1])
+                found.append((round(float(self.values[own] @ query[self.terms[own]]), 12), e))
+            query[terms] = 0.0
+            out.append(sorted(found, key=lambda f: (-f[0], f[1]))[:k])
+        return out
+
+    def score(self, queries: list[dict[int, int]], k: int = 15) -> list[tuple[float, list[int]]]:
+        """Toxic share of the nearest examples' votes, and the nearest examples' ids, for each query.
 
         A vote weighs cosine / (distance + 0.1); one vote of weight 1 for the
         share among all examples keeps thin evidence near that share.
         """
-        near = self.nearest(counts, k) if counts else []
-        if not near:
-            return self.base, []
-        vote = np.array([s / (1.1 - s) for s, _ in near])
-        at = [e for _, e in near]
-        share = (vote @ self.toxic[at] + self.base) / (vote @ self.sizes[at] + 1)
-        return float(min(max(share, 0.0), 1.0)), self.ids[at[:5]].tolist()
+        out = []
+        for near in self.nearest(queries, k):
+            vote = np.array([s / (1.1 - s) for s, _ in near])
+            at = [e for _, e in near]
+            share = (vote @ self.toxic[at] + self.base) / (vote @ self.sizes[at] + 1) if near else self.base
+            out.append((float(min(max(share, 0.0), 1.0)), self.ids[at[:5]].tolist()))
+        return out
 
 
 def likelihood_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
@@ -123,7 +175,7 @@ def likelihood_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clea
 
 
 def shingles(text: str | None) -> list[int]:
-    """Hashes of every three words in a row, each once; of all words if there are fewer."""
+    """32-bit hashes of every three words in a row, each once; of all words if there are fewer."""
     words = WORD.findall((text or "").lower())
     return list({zlib.crc32(" ".join(words[i:i + 3]).encode()) for i in range(max(1, len(words) - 2))})
 
@@ -193,14 +245,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     examples = examples.mapInArrow(_example_words, "doc_id long, toxic int, words array<string>, counts array<int>, shingles array<long>").toArrow()
     examples = examples.take(pc.sort_indices(examples["doc_id"]))
     each = [s.values.to_numpy() for s in examples["shingles"]]
-    examples = examples.drop_columns("shingles").take(pa.array(without_near_copies(each, examples["toxic"].to_pylist()), pa.int64()))
-    toxic = examples["toxic"].to_numpy()
+    kept = pa.array(without_near_copies(each, examples["toxic"].to_pylist()), pa.int64())
+    del each
+    examples = examples.drop_columns("shingles").take(kept)
+    toxic, ids = (examples[c].to_numpy() for c in ("toxic", "doc_id"))
     words = examples["words"].combine_chunks()
-    ends = np.cumsum([0, *pc.list_value_length(words).to_pylist()])
-    encoded = words.flatten().dictionary_encode()
+    ends = np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))
+    encoded, counts = words.flatten().dictionary_encode(), examples["counts"].combine_chunks().flatten().to_numpy()
+    del examples, words
     terms, of = encoded.indices.to_numpy(), np.repeat(toxic, np.diff(ends))
     number = context.broadcast({w: i for i, w in enumerate(encoded.dictionary.to_pylist())})
     size = len(encoded.dictionary)
+    del encoded
 
     def count_documents(batches):
         known, found, n = number.value, np.zeros(size, dtype=np.int64), 0
@@ -218,16 +274,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
     having = [np.bincount(terms[of == t], minlength=size) for t in (1, 0)]
     weights = idf * (1 + likelihood_ratios(*having, int(toxic.sum()), int(len(toxic) - toxic.sum())))
-    counts = examples["counts"].combine_chunks().flatten().to_numpy()
-    vectors = (dict(zip(terms[a:b].tolist(), counts[a:b].tolist())) for a, b in zip(ends, ends[1:]))
-    index = context.broadcast(ExampleIndex(vectors, toxic.tolist(), examples["doc_id"].to_pylist(), weights))
+    index = context.broadcast(ExampleIndex(ends, terms, counts, toxic, ids, weights))
 
     def score(batches):
         known = number.value
-        for batch in batches:
+        for batch in (b.slice(i, DOCUMENTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             found = [count_words(t) for t in batch.column("text").to_pylist()]
-            scored = [index.value.score({known[w]: n for w, n in f.items() if w in known}, neighbours)
-                      if f else (index.value.score_without_terms, []) for f in found]
+            scored = index.value.score([{known[w]: n for w, n in f.items() if w in known} for f in found], neighbours)
+            scored = [s if f else (index.value.score_without_terms, []) for s, f in zip(scored, found)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array([s for s, _ in scored], pa.float64()),
                  pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])

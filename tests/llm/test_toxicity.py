@@ -4,23 +4,30 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from sketchgrid.llm import jobs
+from sketchgrid.llm import jobs, toxicity
 from sketchgrid.llm.toxicity import ExampleIndex, score_toxicity, shingles, without_near_copies
 
 
-def test_search_finds_the_exact_nearest():
+@pytest.mark.parametrize("common,block", [(512, 256), (5, 16), (0, 7)])
+def test_search_finds_the_exact_nearest(monkeypatch, common, block):
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", common)
+    monkeypatch.setattr(toxicity, "BLOCK_EXAMPLES", block)
     draw = random.Random(4)
     vector = lambda: {t: draw.randrange(1, 5) for t in draw.sample(range(30), draw.randrange(1, 6))}
-    counts = [vector() for _ in range(700)]
-    index = ExampleIndex(counts, [0] * 700, list(range(700)), np.linspace(1, 4, 30))
-    entries = sorted({tuple(sorted(c.items())) for c in counts})
-    for query in [vector() for _ in range(50)]:
-        q = index.vector(query)
-        cosines = sorted((sum(w * q.get(t, 0) for t, w in index.vector(dict(e)).items()) for e in entries), reverse=True)
-        got = [s for s, _ in index.nearest(query, 9)]
-        assert np.allclose(got, [c for c in cosines[:9] if c > 0])
+    examples = [vector() for _ in range(700)]
+    ends = np.cumsum([0, *map(len, examples)])
+    terms, counts = (np.array([x for e in examples for x in part(e)]) for part in (dict.keys, dict.values))
+    index = ExampleIndex(ends, terms, counts, np.zeros(700, dtype=int), np.arange(700), np.linspace(1, 4, 30))
+    plain = lambda c: dict(zip(*[x.tolist() for x in index.vector(c)]))
+    entries = {tuple(sorted(e.items())): plain(e) for e in examples}.values()
+    queries = [vector() for _ in range(50)]
+    for query, near in zip(queries, index.nearest(queries, 9)):
+        q = plain(query)
+        cosines = sorted((sum(w * q.get(t, 0) for t, w in e.items()) for e in entries), reverse=True)
+        assert np.allclose([s for s, _ in near], [c for c in cosines[:9] if c > 0])
 
 
 def test_held_out_documents_are_told_apart(spark, data_dir):
