@@ -13,9 +13,10 @@ source and all shards are mixed alike.
 
 *Selection*: a seed puts each source's documents in random order, and the
 order, repeated, is cut into blocks.  The source's first blocks fill its
-quota; a document is taken once for each of its repeats whose middle lies in
-them.  So each source comes within half a document and half a block of its
-target, and a rerun takes the same documents.
+quota, and its last block is partial: it ends at the target.  A document is taken
+once for each of its repeats whose middle lies before that end.  So each source,
+however small, comes within half a document of its target, and a rerun takes the
+same documents.
 
 Only DataFrame functions are used.  Texts are read once, for their sizes; all
 else works on narrow rows.  Positions in a source's order are sums over slices
@@ -102,11 +103,10 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), most_repeats: int = 3, block
     own = earlier(Window.partitionBy("source_id", "slice").orderBy("draw", "doc_id", "size"))
     middle = F.col("offset") + F.coalesce(F.sum("size").over(own), F.lit(0)) + F.col("size") / 2
     placed = rows.join(slices, ["source_id", "slice"]).withColumn("middle", middle)
-    blocks = F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)),
-                         lambda r: F.floor((F.col("middle") + r * F.col("source_size")) / F.col("block_words")))
-    shard = lambda b: F.size(F.filter("ends", lambda e: e <= b))
-    into = F.filter(F.transform(blocks, shard), lambda s: s < shards)
-    into = F.when(F.col("ends").isNotNull(), into).otherwise(F.array().cast("array<int>"))
+    places = F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)), lambda r: F.col("middle") + r * F.col("source_size"))
+    # What lies beyond a source's whole blocks, all of a source too small for a block included, goes to the last shard.
+    shard = lambda p: F.least(F.size(F.filter("ends", lambda e: e <= F.floor(p / F.col("block_words")))), F.lit(shards - 1))
+    into = F.transform(F.filter(places, lambda p: p < F.col("target")), lambda p: F.when(F.col("ends").isNull(), shards - 1).otherwise(shard(p)))
     return placed.withColumn("shards", into).withColumn("copies", F.size("shards")).select(
         "doc_id", "source", "size", "source_size", "target", "draw", "copies", (F.col("copies") * F.col("size")).alias("taken"), "shards")
 
@@ -119,9 +119,11 @@ def take_mix(docs: DataFrame, seed: int = 42, **options) -> DataFrame:
     texts need to meet, and they are not shuffled.
     """
     last = mix_sources(docs, seed=seed, **options).groupBy("source", "copies").agg(F.max("draw").alias("last"))
-    cuts = last.groupBy(F.col("source").alias("_source")).agg(
-        F.min("copies").alias("_least"), F.max("copies").alias("_most"), F.max_by("last", "copies").alias("_last"))
+    cuts = last.groupBy(F.col("source").alias("of")).agg(
+        F.min("copies").alias("least"), F.max("copies").alias("most"), F.max_by("last", "copies").alias("last"))
     cuts = paths.save_table(cuts, "mix-cuts")
-    copies = F.when(_draw(seed) <= F.col("_last"), F.col("_most")).otherwise(F.col("_least"))
-    taken = docs.join(cuts, docs["source"].eqNullSafe(cuts["_source"])).withColumn("_copies", copies).where("_copies > 0")
-    return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    # The document is one column here, so that none of its own can clash.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["source"], _draw(seed).alias("draw"))
+    copies = F.when(F.col("draw") <= F.col("last"), F.col("most")).otherwise(F.col("least"))
+    taken = rows.join(cuts, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", copies).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

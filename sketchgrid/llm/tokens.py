@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import io
 import os
+import unicodedata
 import zlib
 from array import array
 
@@ -65,11 +66,16 @@ class WordEncoder:
             self._learn(new)
         return b"".join(map(self.known.__getitem__, pieces))
 
+    @staticmethod
+    def _ends_a_word(text: str) -> bool:
+        """Whether ``text`` ends in a letter or digit as the tokenizer sees it, composed and in lower case."""
+        return text[-1:].isalnum() and (text.isascii() or unicodedata.normalize("NFC", text).lower()[-1].isalnum())
+
     def _learn(self, pieces: set[str]) -> None:
         parts = {}
         for p in pieces:
             head = p.rstrip(MARKS)
-            parts[p] = (head, p[len(head):]) if head[-1:].isalnum() else (p,)
+            parts[p] = (head, p[len(head):]) if self._ends_a_word(head) else (p,)
         units = {u for ps in parts.values() for u in ps if u not in self.known}
         # A word of Latin-1 letters is one unit for the model once it is lower-cased and spelled in bytes.
         words = {u for u in units if u.isalpha() and max(u) < "\u0100"}

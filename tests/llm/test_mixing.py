@@ -53,18 +53,30 @@ def test_sources_come_near_their_targets(rows):
         taken[r["source"]] += r["taken"]
         target[r["source"]] = r["target"]
     for s in target:
-        assert abs(taken[s] - target[s]) < 100, s
+        assert abs(taken[s] - target[s]) <= 30, s  # half of the longest document
     again = mix_sources(rows(DOCS, *reversed(data)).repartition(7)).collect()
     key = lambda r: (r["doc_id"] or 0, r["taken"])
     assert sorted(map(key, again)) == sorted(map(key, mixed))
 
 
+def test_small_sources_are_not_lost(rows):
+    docs = [(k * 1000 + i, "w " * n, s, 0, "t") for k, (s, rows_, n) in enumerate([("a", 300, 3000), ("b", 300, 3000), ("c", 5, 2), ("d", 40, 20)]) for i in range(rows_)]
+    taken, target = defaultdict(int), {}
+    for r in mix_sources(rows(DOCS, *docs)).collect():
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+        assert all(0 <= x < 16 for x in r["shards"])
+    assert target["c"] == taken["c"] == 30
+    assert all(abs(taken[s] - target[s]) <= (10 if s == "d" else 1500) for s in "abd")
+
+
 def test_documents_are_repeated_as_planned(rows):
     draw = random.Random(3)
     docs = rows(DOCS, *[(i, "w " * draw.randrange(60), draw.choice(["x", "x", "x", "y", None]), 0, "t") for i in range(800)])
     plan = {r["doc_id"]: r["copies"] for r in mix_sources(docs).collect() if r["copies"]}
     assert {r["doc_id"]: r["count"] for r in take_mix(docs).groupBy("doc_id").count().collect()} == plan
-    assert take_mix(docs).columns == docs.columns
+    clashing = docs.withColumnsRenamed({"size": "copies", "target": "most"})
+    assert take_mix(clashing).columns == clashing.columns and take_mix(clashing).count() == sum(plan.values())
 
 
 def test_no_words_and_no_rows(rows):

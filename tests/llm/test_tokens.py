@@ -36,6 +36,15 @@ def test_round_trip_matches_the_tokenizer(spark, rows, scratch):
     assert found.tolist() == expected(TEXTS[3]) and missing is None
 
 
+def test_marks_after_every_character():
+    encoder, tokenizer = tokens.WordEncoder(FILE), Tokenizer.from_file(FILE)
+    letters = [c for c in map(chr, range(0x30000)) if not "\ud800" <= c <= "\udfff"]
+    for start in range(0, len(letters), 4096):
+        texts = [f"a{c}{tokens.MARKS[ord(c) % len(tokens.MARKS)]}" for c in letters[start:start + 4096]]
+        for text, want in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == want.ids, ascii(text)
+
+
 def test_forgetting_pieces_changes_nothing():
     encoder = tokens.WordEncoder(FILE, most_pieces=3)
     for text in TEXTS[:-1] * 2:
