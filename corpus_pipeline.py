@@ -54,7 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     kept = _without(docs, copies, "near-duplicates")
     repeated = groups.where("rows > 1").join(first, "row", "left_semi").select(F.col("row").alias("doc_id"))
     repeated = paths.save_table(repeated, "repeated")
-    once = kept.join(repeated.select(F.col("doc_id").alias("again")), _row(kept) == F.col("again"), "left_semi")
+    again = repeated.select(F.col("doc_id").alias("again"))
+    once = kept.join(again, _row(kept) == again["again"], "left_semi")
     return _without(kept, repeated, "repeated-rows").unionByName(once.dropDuplicates(["doc_id", "text"]))
 
 
