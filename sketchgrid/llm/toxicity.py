@@ -39,6 +39,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sketchgrid import paths
+
 WORD = re.compile(r"[^\W\d_]+")
 RESULT = "doc_id long, score double, evidence array<long>"
 
@@ -187,8 +189,9 @@ def without_near_copies(texts: list[np.ndarray], labels: list[int], similarity:
     labels and a Jaccard similarity of at least ``similarity``.  Two such texts
     share one of their rarest shingles, so only texts that do are compared.
     """
-    _, numbers, frequency = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *texts]), return_inverse=True, return_counts=True)
-    rank = np.empty(len(frequency), dtype=np.int64)
+    _, numbers, frequency = np.unique(np.concatenate([*texts, np.zeros(0, dtype=np.int32)]), return_inverse=True, return_counts=True)
+    rank = np.empty(len(frequency), dtype=np.int32)
+    numbers = numbers.astype(np.int32)
     once = int((frequency == 1).sum())  # these come first in rank and are shared by no other text
     rank[np.argsort(frequency, kind="stable")] = np.arange(len(frequency))
     kept: dict[int, np.ndarray] = {}
@@ -208,13 +211,27 @@ def without_near_copies(texts: list[np.ndarray], labels: list[int], similarity:
     return list(kept)
 
 
+class WordNumbers:
+    """Words by number; the dictionary is made in the tasks that look words up."""
+
+    def __init__(self, words: pa.Array):
+        self.words = words
+
+    def known(self) -> dict[str, int]:
+        if not hasattr(self, "numbers"):
+            self.numbers = {w: i for i, w in enumerate(self.words.to_pylist())}
+        return self.numbers
+
+
 def _example_words(batches):
-    for batch in batches:
-        found = [count_words(t) for t in batch.column("text").to_pylist()]
+    """The words and shingles (as signed integers) of each example, in small batches."""
+    for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
+        texts = batch.column("text").to_pylist()
+        found = [count_words(t) for t in texts]
+        signed = [np.array(shingles(t), dtype=np.uint32).view(np.int32) for t in texts]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("toxic"), pa.array([list(f) for f in found], pa.list_(pa.string())),
-             pa.array([list(f.values()) for f in found], pa.list_(pa.int32())),
-             pa.array([shingles(t) for t in batch.column("text").to_pylist()], pa.list_(pa.int64()))],
+             pa.array([list(f.values()) for f in found], pa.list_(pa.int32())), pa.array(signed, pa.list_(pa.int32()))],
             ["doc_id", "toxic", "words", "counts", "shingles"])
 
 
@@ -242,24 +259,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     context = docs.sparkSession.sparkContext
     docs = docs.select("doc_id", "text")
     examples = sample_examples(docs, labels.select("doc_id", "toxic"), max_examples)
-    examples = examples.mapInArrow(_example_words, "doc_id long, toxic int, words array<string>, counts array<int>, shingles array<long>").toArrow()
-    examples = examples.take(pc.sort_indices(examples["doc_id"]))
-    each = [s.values.to_numpy() for s in examples["shingles"]]
-    kept = pa.array(without_near_copies(each, examples["toxic"].to_pylist()), pa.int64())
-    del each
-    examples = examples.drop_columns("shingles").take(kept)
-    toxic, ids = (examples[c].to_numpy() for c in ("toxic", "doc_id"))
-    words = examples["words"].combine_chunks()
-    ends = np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))
-    encoded, counts = words.flatten().dictionary_encode(), examples["counts"].combine_chunks().flatten().to_numpy()
-    del examples, words
-    terms, of = encoded.indices.to_numpy(), np.repeat(toxic, np.diff(ends))
-    number = context.broadcast({w: i for i, w in enumerate(encoded.dictionary.to_pylist())})
+    examples = examples.mapInArrow(_example_words, "doc_id long, toxic int, words array<string>, counts array<int>, shingles array<int>")
+    examples = paths.save_table(examples, "toxicity-examples")
+    # The driver holds the shingles of all examples first, then the words of those that stay.
+    table = examples.select("doc_id", "toxic", "shingles").orderBy("doc_id").toArrow()
+    toxic, ids = (table[c].to_numpy() for c in ("toxic", "doc_id"))
+    stays = np.zeros(len(ids), dtype=bool)
+    stays[without_near_copies([s.values.to_numpy() for s in table["shingles"]], toxic.tolist())] = True
+    del table
+    table = examples.select("doc_id", "words", "counts").orderBy("doc_id").toArrow()
+    lengths = pc.list_value_length(table["words"]).to_numpy()
+    own = np.repeat(stays, lengths)
+    counts = pc.list_flatten(table["counts"]).to_numpy()[own]
+    encoded = pc.list_flatten(table["words"]).dictionary_encode().unify_dictionaries().combine_chunks()
+    del table
+    toxic, ids, ends = toxic[stays], ids[stays], np.concatenate(([0], np.cumsum(lengths[stays])))
+    terms, of = encoded.indices.to_numpy()[own], np.repeat(toxic, np.diff(ends))
+    number = context.broadcast(WordNumbers(encoded.dictionary))
     size = len(encoded.dictionary)
     del encoded
 
     def count_documents(batches):
-        known, found, n = number.value, np.zeros(size, dtype=np.int64), 0
+        known, found, n = number.value.known(), np.zeros(size, dtype=np.int64), 0
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 found[[known[w] for w in set(WORD.findall((text or "").lower())) if w in known]] += 1
@@ -274,10 +295,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
     having = [np.bincount(terms[of == t], minlength=size) for t in (1, 0)]
     weights = idf * (1 + likelihood_ratios(*having, int(toxic.sum()), int(len(toxic) - toxic.sum())))
+    del of, having
+    pa.default_memory_pool().release_unused()
     index = context.broadcast(ExampleIndex(ends, terms, counts, toxic, ids, weights))
 
     def score(batches):
-        known = number.value
+        known = number.value.known()
         for batch in (b.slice(i, DOCUMENTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             found = [count_words(t) for t in batch.column("text").to_pylist()]
             scored = index.value.score([{known[w]: n for w, n in f.items() if w in known} for f in found], neighbours)
