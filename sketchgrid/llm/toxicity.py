@@ -189,19 +189,15 @@ def without_near_copies(texts: list[np.ndarray], labels: list[int], similarity:
     labels and a Jaccard similarity of at least ``similarity``.  Two such texts
     share one of their rarest shingles, so only texts that do are compared.
     """
-    _, numbers, frequency = np.unique(np.concatenate([*texts, np.zeros(0, dtype=np.int32)]), return_inverse=True, return_counts=True)
-    rank = np.empty(len(frequency), dtype=np.int32)
-    numbers = numbers.astype(np.int32)
-    once = int((frequency == 1).sum())  # these come first in rank and are shared by no other text
-    rank[np.argsort(frequency, kind="stable")] = np.arange(len(frequency))
+    values, times = np.unique(np.concatenate([*texts, np.zeros(0, dtype=np.int32)]), return_counts=True)
+    times = times.astype(np.int32)
     kept: dict[int, np.ndarray] = {}
-    having: dict[tuple[int, int], list[int]] = {}
-    end = 0
+    having: dict[int, list[int]] = {}  # texts by one of their rarest shingles and their label
     for i, (text, label) in enumerate(zip(texts, labels)):
-        own = np.sort(rank[numbers[end:end + len(text)]])
-        end += len(text)
+        own = np.searchsorted(values, text)
+        own = own[np.lexsort((own, times[own]))].astype(np.int32)
         rarest = own[:len(own) - math.ceil(similarity * len(own) - 1e-9) + 1]
-        rarest = [(label, x) for x in rarest[rarest >= once].tolist()]
+        rarest = [2 * x + label for x in rarest[times[rarest] > 1].tolist()]  # the others stand in no other text
         near = {j for x in rarest for j in having.get(x, ())}
         sizes = ((len(np.intersect1d(kept[j], own, assume_unique=True)), len(kept[j])) for j in near)
         if not any(both >= similarity * (len(own) + other - both) - 1e-9 for both, other in sizes):
