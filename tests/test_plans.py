@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from sketchgrid.functions.series import materialize, mean_expr, std_expr, z_expr
-from sketchgrid.jobs import common
+from sketchgrid.jobs import common, search as jobs
 from sketchgrid.plans.search import SearchSide, prepare_queries, search
 
 
@@ -27,6 +27,14 @@ def test_search_plan_has_no_cartesian_product_and_limits_per_query(spark, data_d
     assert "WindowGroupLimit" in physical or "WindowGroupLimit" in logical
 
 
+def test_search_job_filters_the_scan_by_the_queried_cells(spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jobs.common, "write_and_read", lambda df, name: plans.append((name, plan_of(df))) or df)
+    jobs.search_index(spark, os.path.join(data_dir, "sf0.001"))
+    scan = next(line for line in dict(plans)["search"].splitlines() if "FileScan" in line and "grid_id" in line and "dim_1" in line)
+    assert "dim_1" in scan.split("PushedFilters")[1] or "dim_1" in scan.split("DataFilters")[1]
+
+
 def test_index_scan_reads_only_needed_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     index = common.shared_index(spark, folder)
