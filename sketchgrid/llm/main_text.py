@@ -34,6 +34,10 @@ SIDE_WORDS = frozenset(
     "promoted promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
     "ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice nav-menu newsletter-signup page-footer "
     "page-header related-articles related-posts share-buttons site-footer site-header site-nav social-links social-share".split())
+# Parts of names that only say what a marked element is like, as in advert-box or reader-comments.
+CONTAINER_WORDS = frozenset("area block box container form inner list panel reader section slot unit user wrap wrapper".split())
+# Names that mark an advert within a line of text.
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts advertising promo promoted sponsor sponsored".split())
 # Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -44,6 +48,7 @@ TOKEN = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[a-z/!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
+LINK = re.compile(r"\bhref\s*=", re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 OUTSIDE, PLAIN, INSIDE = -1, 0, 1
@@ -73,12 +78,21 @@ LABELLED = """
 1 4 0.0 2 1.0 9 0.0 1
 1 60 0.7 80 0.0 40 0.1 1
 1 45 0.8 30 0.0 3 1.0 1
-1 3 1.0 50 0.0 45 0.0 0
+1 3 1.0 50 0.0 45 0.0 1
+1 8 1.0 60 0.0 70 0.0 1
+1 6 1.0 0 0.0 60 0.0 1
+1 3 1.0 0 0.0 9 0.0 1
+1 5 1.0 40 0.0 0 0.0 1
+1 4 0.0 30 0.0 0 0.0 1
+1 9 0.0 0 0.0 0 0.0 1
+1 2 0.0 12 0.0 0 0.0 1
+1 6 0.0 40 0.0 3 1.0 1
+1 9 0.0 0 0.0 5 1.0 1
 1 5 1.0 3 1.0 60 0.0 0
 1 3 1.0 2 1.0 4 1.0 0
 1 4 1.0 60 0.0 3 1.0 0
 1 12 0.9 8 1.0 9 0.9 0
-1 9 0.8 70 0.0 60 0.0 0
+1 9 0.8 70 0.0 60 0.0 1
 1 2 1.0 5 0.8 0 0.0 0
 0 2 1.0 0 0.0 60 0.0 0
 0 8 0.9 0 0.0 40 0.0 0
@@ -124,7 +138,7 @@ class Node:
         return node.value
 
 
-def train_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Node:
+def train_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> Node:
     """A classification tree that splits by the lowest Gini impurity."""
     leaf = Node(bool(labels.mean() >= 0.5))
     if depth == 0 or labels.min() == labels.max():
@@ -156,6 +170,15 @@ class Block:
     place: int
 
 
+def _names(attributes: str) -> set[str]:
+    return {name.replace("_", "-") for found in NAMES.findall(attributes) for name in "".join(found).lower().split()}
+
+
+def _marks(names: set[str], words: frozenset[str]) -> bool:
+    """Whether a name is one of ``words``, or such a word with parts that only name a container."""
+    return bool(names & words) or any((parts := set(n.split("-"))) & words and parts <= words | CONTAINER_WORDS for n in names)
+
+
 @dataclass
 class _Page:
     """The open elements that matter, and the blocks so far."""
@@ -165,17 +188,39 @@ class _Page:
     pieces: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     in_link: bool = False
+    link_depth: int = 0  # how many elements were open where the link began
+    link_wraps: bool = False  # whether the link holds whole blocks
+    advert: list[str] = field(default_factory=list)  # open elements of an advert within a line
 
     def place(self) -> int:
         return self.open[-1][1] if self.open else PLAIN
 
     def text(self, piece: str) -> None:
-        if piece:
+        if piece and not self.advert:
             piece = html.unescape(piece)
             self.pieces.append(piece)
             if self.in_link:
                 self.linked.append(piece)
 
+    def inline(self, tag: str, attributes: str, ends: bool) -> None:
+        """A tag within a line: a link, or an advert, whose text is left out."""
+        if tag == "a":
+            self.in_link = not ends and bool(LINK.search(attributes))
+            self.link_depth, self.link_wraps = len(self.open), not "".join(self.pieces).strip()
+        if ends:
+            if tag in self.advert:
+                while self.advert.pop() != tag:
+                    pass
+        elif tag not in VOID_TAGS and (self.advert or attributes and _marks(_names(attributes), ADVERT_WORDS)):
+            self.advert.append(tag)
+
+    def leave_line(self) -> None:
+        """At a block's tag, a link without an end tag ends, unless it began before any text and so holds the block."""
+        self.advert = []
+        if self.linked and "".join(self.linked).strip() and not (self.link_wraps and len(self.open) > self.link_depth):
+            self.in_link = False
+        self.close_block()
+
     def close_block(self) -> None:
         words = "".join(self.pieces).split()
         if words:
@@ -187,10 +232,9 @@ class _Page:
         if tag in VOID_TAGS:
             return
         place = self.place()
-        names = {name.replace("_", "-") for found in NAMES.findall(attributes) for name in "".join(found).lower().split()}
         if tag in ("html", "body"):
             pass
-        elif tag in SIDE_TAGS or tag != "main" and names & SIDE_WORDS:
+        elif tag in SIDE_TAGS or tag != "main" and _marks(_names(attributes), SIDE_WORDS):
             place = OUTSIDE
         elif tag in ("article", "main"):
             place = WRAPPED if place in (OUTSIDE, WRAPPED) else INSIDE
@@ -202,6 +246,7 @@ class _Page:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
+                self.in_link = self.in_link and i >= self.link_depth
                 return
 
 
@@ -229,11 +274,11 @@ def text_blocks(page: str) -> list[Block]:
         at = m.end()
         tag = (m["tag"] or m["silent"] or "").lower()
         if tag in BLOCK_TAGS:
-            state.close_block()
+            state.leave_line()
         elif tag == "br":
             state.text(" ")
-        elif tag == "a":
-            state.in_link = not m["end"]
+        elif m["tag"]:
+            state.inline(tag, m["attributes"], bool(m["end"]))
         if m["tag"] and tag in BLOCK_TAGS:
             (state.end(tag) if m["end"] else state.start(tag, m["attributes"]))
     state.text(page[at:])
@@ -245,9 +290,12 @@ def text_blocks(page: str) -> list[Block]:
 def main_text(page: str | None, tree: Node) -> str:
     """The blocks that the tree takes for main text, one per line."""
     blocks = text_blocks(page or "")
-    around = [Block("", 0, 0.0, PLAIN), *blocks, Block("", 0, 0.0, PLAIN)]
+    none = Block("", 0, 0.0, PLAIN)
+    around = [none, *blocks, none]
     kept = []
     for before, block, after in zip(around, blocks, around[2:]):
+        if block.place == INSIDE:  # what stands around an article says nothing of its first and last block
+            before, after = (b if b.place == INSIDE else none for b in (before, after))
         if tree.decide((block.place, block.words, block.link_density, before.words, before.link_density, after.words, after.link_density)):
             kept.append(block.text)
     return "\n".join(kept)

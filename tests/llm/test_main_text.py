@@ -47,3 +47,20 @@ def test_words_and_links_decide_inside_and_beside_articles():
     assert main_text(f"<article><p>{LONG}</p><ul>{link * 5}</ul><p>{LONG}</p></article>", tree) == f"{LONG.strip()}\n{LONG.strip()}"
     assert main_text(f"<div>{link * 3}</div><article><p>{LONG}</p></article><div>{link * 3}</div>", tree) == LONG.strip()
     assert main_text(f"<article><p>{LONG}</p></article><aside><article><p>{LONG}</p></article></aside><form>{LONG[:60]}</form><div>{LONG}</div>", tree).count("\n") == 1
+
+
+def test_links_without_end_or_target_and_linked_headings():
+    tree, nav, text = trained_tree(), "<nav><a href=a>Home</a></nav>", LONG.strip()
+    page = lambda inner: main_text(f"{nav}<article>{inner}</article><footer><a href=b>About</a></footer>", tree)
+    assert page(f"<h2><a name=s1>A title</a></h2><p>{LONG}</p>") == f"A title\n{text}"
+    assert page(f"<h2><a href=x>A linked title</a></h2><p>{LONG}</p>") == f"A linked title\n{text}"
+    assert page(f"<p>{LONG}</p><p><a href=x>One paragraph that is a link</a></p><p>{LONG}</p>") == f"{text}\nOne paragraph that is a link\n{text}"
+    assert page(f"<p>See <a href=x>this page</p><p>{LONG}</p><p>{LONG}</p>") == f"See this page\n{text}\n{text}"
+    assert main_text(f"<ul><li><a href=x>Home</ul><article><p>{LONG}</p></article>", tree) == text
+
+
+def test_containers_of_comments_and_adverts():
+    tree, text = trained_tree(), LONG.strip()
+    for mark in ('class="reader-comments"', 'id="comments-section"', 'class="advert-box"', "class=comment_list"):
+        assert main_text(f"<article><p>{LONG}</p><div {mark}><p>{LONG}</p></div></article>", tree) == text, mark
+    assert main_text(f'<article><p>{LONG} <span class="ad">Buy <b>this</b> now!</span> The end.</p></article>', tree) == f"{text} The end."
