@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sketchgrid import paths
-from sketchgrid.operators.vectorized import _matrix_rows, _seq_sum
+from sketchgrid.operators.vectorized import _distances, _seq_sum, _unit
 
 PIVOTS = 128
 BLOCK_ROWS = 4096
@@ -34,17 +34,6 @@ SAME = 1e-6  # shorter distances are rounding of readings and count as 0
 SLACK = 1e-5  # room for rounding in bounds
 
 
-def _unit(batch: pa.RecordBatch, length: int) -> np.ndarray:
-    mean, std = (batch.column(c).to_numpy(zero_copy_only=False)[:, None] for c in ("mean", "std"))
-    return (_matrix_rows(batch, "points", length) - mean) / std
-
-
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """All distances by one matrix product; right up to rounding."""
-    square = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
-    return np.sqrt(np.maximum(square, 0))
-
-
 def _placed(series: DataFrame, length: int, pivots: int) -> DataFrame:
     """``series`` with their distances to all pivots and the nearest one."""
     chosen = series.orderBy(F.xxhash64("series_id"), "series_id").limit(pivots).select("points", "mean", "std").toArrow()

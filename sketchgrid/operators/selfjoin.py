@@ -11,6 +11,10 @@ more selective than one cell, so crowded single cells no longer multiply.
 A pair found in several blocks is kept only from the first block in which it
 agrees, and its exact votes are then counted from both series' full cell
 lists, so the result is exact for any threshold.
+
+Where very many series share a block key, all pairs of them would be too many
+to write down.  Such crowds are set apart: their members meet in parts, and each
+task returns only the nearest few of every series.
 """
 
 from __future__ import annotations
@@ -44,24 +48,29 @@ def cell_lists(cells: DataFrame, dims: list[str], num_grids: int) -> DataFrame:
     return cells.groupBy("series_id").agg(flat.alias("cells"))
 
 
+def block_keys(cell_list: DataFrame, blocks: list[list[int]], grid_dim: int) -> DataFrame:
+    """``cell_list`` (series_id, cells) once per block of grids, with the block's number and key."""
+
+    def block_key(blk):
+        return F.array(*[F.col("cells")[g * grid_dim + t] for g in blk for t in range(grid_dim)])
+
+    each = F.array(*[F.struct(F.lit(i).alias("block"), block_key(blk).alias("key")) for i, blk in enumerate(blocks)])
+    return cell_list.select("series_id", "cells", F.explode(each).alias("k")).select("series_id", "cells", "k.block", "k.key")
+
+
+def crowds(keyed: DataFrame, most: int, part_rows: int) -> DataFrame:
+    """block, key, group and parts of the block keys that more than ``most`` series share."""
+    large = keyed.groupBy("block", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+    return large.select("block", "key", F.monotonically_increasing_id().alias("group"), F.ceil(F.col("n") / part_rows).cast("int").alias("parts"))
+
+
 def self_candidates(
-    cell_list: DataFrame, num_grids: int, grid_dim: int, cutoff: int, engine: str = "arrow"
+    keyed: DataFrame, num_grids: int, grid_dim: int, cutoff: int, engine: str = "arrow"
 ) -> DataFrame:
     """series_id, neighbor_id, votes for every ordered pair of distinct series
-    with votes > cutoff.  ``cell_list``: series_id, cells (see :func:`cell_lists`)."""
+    with votes > cutoff.  ``keyed``: see :func:`block_keys`."""
     blocks = grid_blocks(num_grids, cutoff)
     d = grid_dim
-
-    def block_key(blk):
-        return F.array(*[F.col("cells")[g * d + t] for g in blk for t in range(d)])
-
-    keyed = cell_list.select(
-        "series_id",
-        "cells",
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("block"), block_key(blk).alias("key")) for i, blk in enumerate(blocks)])
-        ).alias("k"),
-    ).select("series_id", "cells", F.col("k.block").alias("block"), F.col("k.key").alias("key"))
     left = keyed.select("series_id", "block", "key", F.col("cells").alias("a_cells"))
     right = keyed.select(F.col("series_id").alias("neighbor_id"), "block", "key", F.col("cells").alias("b_cells"))
     pairs = left.join(right, ["block", "key"]).where(F.col("series_id") != F.col("neighbor_id"))

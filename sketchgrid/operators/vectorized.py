@@ -31,6 +31,9 @@ from sketchgrid.params import SketchParams
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+ROUNDING = 1e-5  # how far a distance by matrix product may be off
+
+
 def _matrix_rows(batch: pa.RecordBatch, name: str, length: int) -> np.ndarray:
     """A list<float|double> column of equal-length rows as an (rows, length) float64 array."""
     col = batch.column(batch.schema.get_field_index(name))
@@ -40,6 +43,11 @@ def _matrix_rows(batch: pa.RecordBatch, name: str, length: int) -> np.ndarray:
     return flat.reshape(len(col), length)
 
 
+def _integers(batch: pa.RecordBatch, name: str, width: int) -> np.ndarray:
+    """A list<bigint> column of rows of ``width`` as an array."""
+    return batch.column(name).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width)
+
+
 def _seq_sum(x: np.ndarray) -> np.ndarray:
     """Row sums of a 2-D array, added left to right from 0.0."""
     acc = np.zeros(x.shape[0], dtype=np.float64)
@@ -55,6 +63,17 @@ def _stats(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mean, np.sqrt(_seq_sum(d * d) / n)
 
 
+def _unit(batch: pa.RecordBatch, length: int) -> np.ndarray:
+    mean, std = (batch.column(c).to_numpy(zero_copy_only=False)[:, None] for c in ("mean", "std"))
+    return (_matrix_rows(batch, "points", length) - mean) / std
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All distances by one matrix product; right up to rounding."""
+    square = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
+    return np.sqrt(np.maximum(square, 0))
+
+
 def _sketch(z: np.ndarray, r: np.ndarray) -> np.ndarray:
     """(rows, m): sum_i z[:, i] * r[:, i], left to right."""
     acc = np.zeros((z.shape[0], r.shape[0]), dtype=np.float64)
@@ -321,3 +340,59 @@ def owned_pair_votes(
     return pairs.select("series_id", "neighbor_id", "block", "a_cells", "b_cells").mapInArrow(
         run, "series_id bigint, neighbor_id bigint, votes bigint"
     )
+
+
+# Series of one group that meet the others of it in one task.
+GROUP_ROWS = 4096
+
+# Pairs whose distance is summed at once inside a task.
+PAIR_CHUNK = 16_384
+
+
+def nearest_in_groups(members: DataFrame, blocks: list[list[int]], grid_dim: int, cutoff: int, k: int, length: int) -> DataFrame:
+    """Partial k nearest candidates inside large groups: series_id, neighbor_id, votes, distance.
+
+    ``members``: series_id, cells, points, mean, std, the group, the block of
+    grids whose cells its members share, and part and parts: where in the group
+    the series stands.  Each part meets each part in a task of its own, which
+    returns at most ``k`` rows for each series.  Pairs that share an earlier
+    block too are left to that block's group.
+    """
+    schema = pa.schema([("series_id", pa.int64()), ("neighbor_id", pa.int64()), ("votes", pa.int64()), ("distance", pa.float64())])
+    width = sum(map(len, blocks)) * grid_dim
+
+    def run(left, right):
+        if not left.num_rows or not right.num_rows:
+            return schema.empty_table()
+        (a, b), out = (t.combine_chunks().to_batches()[0] for t in (left, right)), []
+        (ids, other), (cells, met), (z, near) = ([f(x) for x in (a, b)] for f in (
+            lambda x: x.column("series_id").to_numpy(), lambda x: _integers(x, "cells", width), lambda x: _unit(x, length)))
+        earlier, few = blocks[:a.column("block")[0].as_py()], min(k, len(other))
+        for i in range(0, len(ids), QUERY_CHUNK):
+            rows = slice(i, i + QUERY_CHUNK)
+            same = [np.logical_and.reduce([cells[rows, c][:, None] == met[:, c] for c in range(g, g + grid_dim)]) for g in range(0, width, grid_dim)]
+            votes = np.sum(same, axis=0)
+            apart = (votes <= cutoff) | (ids[rows][:, None] == other)
+            for block in earlier:
+                apart |= np.logical_and.reduce([same[g] for g in block])
+            far = _distances(z[rows], near)
+            far[apart] = np.inf
+            # The matrix product is right up to rounding, so all near the k-th are summed exactly.
+            kth = np.partition(far, few - 1, axis=1)[:, few - 1:few]
+            row, col = np.nonzero((far <= kth + ROUNDING) & ~apart)
+            exact = np.concatenate([np.zeros(0), *(np.sqrt(_seq_sum((near[col[j:j + PAIR_CHUNK]] - z[i + row[j:j + PAIR_CHUNK]]) ** 2))
+                                                   for j in range(0, len(row), PAIR_CHUNK))])
+            order = np.lexsort((other[col], exact, row))
+            row, col, exact = row[order], col[order], exact[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, col = row[first], col[first]
+            out.append(pa.table([ids[i + row], other[col], votes[row, col], exact[first]], schema=schema))
+        return pa.concat_tables(out)
+
+    def placed(own, met):
+        columns = ("series_id", "cells", "points", "mean", "std", "block", "group")
+        return members.select(
+            *[F.col(c).alias(c) for c in columns], F.col("part").alias(own),  # aliased, as both sides come from one table
+            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(met)).groupBy("group", "a", "b")
+
+    return placed("a", "b").cogroup(placed("b", "a")).applyInArrow(run, "series_id bigint, neighbor_id bigint, votes bigint, distance double")

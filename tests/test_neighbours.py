@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from oracle import duck
 from sketchgrid.jobs import cells, common, expected_sql as X, neighbours, search, series
 from sketchgrid.operators.graph import connected_components
+from sketchgrid.functions.sketch import seeded_matrix
 from sketchgrid.params import cutoff_for
+from sketchgrid.plans.search import SearchSide
 
 
 def union_find(edges):
@@ -150,3 +152,23 @@ def test_block_top_k_breaks_ties_by_series_id():
     for col in range(6):
         want = sorted(range(50), key=lambda i: (dist[i, col], sids[i]))[:5]
         assert list(r[c == col]) == want
+
+
+def test_crowded_cells_give_the_same_neighbours(spark, data_dir):
+    side = SearchSide.from_index(common.shared_index(spark, os.path.join(data_dir, "odd")))
+    for threshold, k in ((0.6, 10), (0.2, 3), (1.0, 10)):
+        plain = neighbours.self_neighbours(side, threshold, k, crowd=10**9)
+        split = neighbours.self_neighbours(side, threshold, k, crowd=2, part_rows=5)
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_identical_series_in_a_crowd_find_the_smallest_ids(spark):
+    # Forty copies of one made-up shape, scaled so that their z values stay the same.
+    shape = [float((i * 37) % 11) for i in range(256)]
+    rows = [(i, [x * 2 ** (i % 3) for x in shape]) for i in range(40)]
+    side = SearchSide.from_series(spark.createDataFrame(rows, "series_id bigint, points array<double>"), common.DEFAULT,
+                                  seeded_matrix(30, 256, 42))
+    got = neighbours.self_neighbours(side, k=3, crowd=8, part_rows=7).collect()
+    assert {(r["series_id"], r["rank"]): r["neighbor_id"] for r in got} == {
+        (i, rank): n for i in range(40) for rank, n in enumerate([n for n in range(4) if n != i][:3], 1)}
+    assert all(r["votes"] == 15 and r["distance"] == 0 for r in got)
