@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from sketchgrid import paths
 from sketchgrid.functions.sketch import check_matrix, matrix_from_table, seeded_matrix
 from sketchgrid.jobs import common
-from sketchgrid.operators.search import cells_in_reach, collect_neighbors as collect, threshold_sweep, vote_histogram as histogram
+from sketchgrid.operators.search import collect_neighbors as collect, threshold_sweep, vote_histogram as histogram
 from sketchgrid.params import SketchParams, cutoff_for, validate_params, validate_search
 from sketchgrid.plans import index as ix
 from sketchgrid.plans.search import (
@@ -24,6 +23,7 @@ from sketchgrid.plans.search import (
     collisions,
     prepare_queries,
     raw_scored_pairs,
+    reached,
     rejected,
     scored_pairs,
     scored,
@@ -74,9 +74,9 @@ def raw_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def _search(spark: SparkSession, folder: str, threshold: float = common.THRESHOLD, k: int = common.K,
             index: ix.SeriesIndex | None = None) -> DataFrame:
+    index = index or common.shared_index(spark, folder)
     side, qs = _sides(spark, folder, index)
-    # Only the cells in the queries' reach are read.
-    return search(replace(side, cells=cells_in_reach(side.cells, qs.cells, side.dims)), qs, threshold, k)
+    return search(reached(index, side, qs), qs, threshold, k)
 
 
 def search_index(spark: SparkSession, folder: str, threshold: float = common.THRESHOLD, k: int = common.K) -> DataFrame:

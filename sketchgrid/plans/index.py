@@ -9,6 +9,8 @@ Layout under the index path::
                 series with its mean and std, and every other version with
                 the reason it was not indexed
     cells/      batch=<b>/grid_id=<k>/   series_id, dim_1 .. dim_d
+    directory/  batch=<b>/   grid_id, file, first and last cell of each file of
+                cells; only compaction writes it, as its files are ranges of cells
     inputs/     batch=<b>/   input_name, first_line_no of the batch's inputs
     replaced/   batch=<b>/   series_id, since: rows of that series in batches
                 before number ``since`` no longer count
@@ -87,12 +89,14 @@ class SeriesIndex:
     def _batch_paths(self, table: str) -> list[str]:
         return [paths.join(self.path, table, f"batch={b}") for b in self.batches]
 
-    def _read(self, table: str) -> DataFrame | None:
-        if not self.batches:
+    def _read(self, table: str, files: list[str] | None = None) -> DataFrame | None:
+        """``table`` in all batches, or in ``files`` of it."""
+        files = self._batch_paths(table) if files is None else files
+        if not files:
             return None
         base = paths.join(self.path, table)
         try:
-            return self.spark.read.option("basePath", base).parquet(*self._batch_paths(table))
+            return self.spark.read.option("basePath", base).parquet(*files)
         except AnalysisException as e:
             if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # no batch has any row
                 return None
@@ -113,9 +117,29 @@ class SeriesIndex:
         return df.join(self.replaced(), "series_id", "left").withColumn(
             "counts", F.col("since").isNull() | (number >= F.col("since"))).drop("since")
 
-    def cells(self) -> DataFrame:
-        """series_id, grid_id, dim_1 .. dim_d of every indexed series."""
-        df = self._read("cells")
+    def _files_with(self, asked: DataFrame) -> list[str]:
+        """The files and folders of cells that may hold a cell of ``asked``.
+
+        Names of files are collected, no more than Spark lists to read them.
+        """
+        listed = {b: paths.join(self.path, "directory", f"batch={b}") for b in self.batches}
+        listed = {b: d for b, d in listed.items() if paths.exists(self.spark, d)}
+        found = [paths.join(self.path, "cells", f"batch={b}") for b in self.batches if b not in listed]
+        if listed:
+            files = self.spark.read.option("basePath", paths.join(self.path, "directory")).parquet(*listed.values())
+            cells = asked.select(F.col("grid_id").alias("grid"), F.struct(*self.dims).alias("cell")).distinct()
+            met = files.join(cells, (F.col("grid_id") == F.col("grid")) & F.col("cell").between(F.col("first"), F.col("last")), "left_semi")
+            found += [paths.join(self.path, "cells", f"batch={r['batch']}", f"grid_id={r['grid_id']}", r["file"])
+                      for r in met.select("batch", "grid_id", "file").collect()]
+        return found
+
+    def cells(self, asked: DataFrame | None = None) -> DataFrame:
+        """series_id, grid_id, dim_1 .. dim_d of every indexed series.
+
+        With ``asked`` (grid_id, dim_1 .. dim_d), files that hold none of those
+        cells are not opened; the others come whole.
+        """
+        df = self._read("cells", None if asked is None else self._files_with(asked))
         cols = ["series_id", "grid_id", *self.dims]
         if df is None:
             ddl = "series_id bigint, grid_id int, " + ", ".join(f"{d} bigint" for d in self.dims)
@@ -494,13 +518,25 @@ def _copy_meta(spark: SparkSession, index: SeriesIndex, out_path: str) -> None:
     _params_df(spark, index.params, index.matrix_source).write.mode("error").parquet(paths.join(out_path, "settings"))
 
 
+def _write_directory(spark: SparkSession, path: str, token: str, dims: list[str]) -> None:
+    """Note which range of cells each file of a compacted batch holds."""
+    cells = paths.join(path, "cells", f"batch={token}")
+    if not paths.has_data(spark, cells):
+        return
+    cell = F.struct(*dims)
+    ranges = spark.read.parquet(cells).groupBy("grid_id", F.col("_metadata.file_name").alias("file")).agg(
+        F.min(cell).alias("first"), F.max(cell).alias("last"))
+    ranges.coalesce(1).write.parquet(paths.join(path, "directory", f"batch={token}"))
+
+
 def compact_index(index: SeriesIndex, out_path: str, partitions: int | None = None) -> SeriesIndex:
     """Rewrite an index at a new path with cells ordered by grid and cell.
 
     Cells are range-partitioned on (grid_id, dims) and sorted within files
     by grid_id, dims and series_id, so Parquet min/max statistics let a
     probe for a few cells skip most row groups; versions are range-ordered
-    by series_id for the same reason on candidate fetches.  Contents, and
+    by series_id for the same reason on candidate fetches.  A directory of the
+    files' ranges lets a search open only those with a queried cell.  Contents, and
     so every search result, are unchanged.  The source index is untouched.
     """
     spark = index.spark
@@ -519,6 +555,7 @@ def compact_index(index: SeriesIndex, out_path: str, partitions: int | None = No
         .partitionBy("grid_id")
         .parquet(paths.join(out_path, "cells", f"batch={token}"))
     )
+    _write_directory(spark, out_path, token, index.dims)
     versions = index.versions().drop("batch")
     (
         versions.repartitionByRange(n, "series_id")

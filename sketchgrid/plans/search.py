@@ -113,13 +113,21 @@ def search(side: SearchSide, qs: QuerySide, threshold: float = 0.6, k: int = 10)
 def similarity_search(index: SeriesIndex, queries: DataFrame, threshold: float = 0.6, k: int = 10) -> DataFrame:
     """Search a stored index with raw query rows (query_id, points).
 
-    Only the cells in the queries' reach are read (see
-    :func:`sketchgrid.operators.search.cells_in_reach`).
+    Only the cells in the queries' reach are read (see :func:`reached`).
     """
     validate_search(threshold, k)
     side = SearchSide.from_index(index)
     qs = prepare_queries(queries, side.params, side.matrix)
-    return search(replace(side, cells=cells_in_reach(side.cells, qs.cells, side.dims)), qs, threshold, k)
+    return search(reached(index, side, qs), qs, threshold, k)
+
+
+def reached(index: SeriesIndex, side: SearchSide, qs: QuerySide) -> SearchSide:
+    """``side`` with only the cells that a search for ``qs`` needs to read.
+
+    On a compacted index these are the files that hold a queried cell, and of
+    them the row groups within the range that the queries span in each grid.
+    """
+    return replace(side, cells=cells_in_reach(index.cells(qs.cells), qs.cells, side.dims))
 
 
 def rejected(queries: DataFrame, params: SketchParams) -> DataFrame:

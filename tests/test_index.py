@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sketchgrid import paths
+from sketchgrid.jobs import common
 from sketchgrid.params import SketchParams
 from sketchgrid.plans import index as ix
 from sketchgrid.plans.search import similarity_search
@@ -206,3 +207,20 @@ def test_listed_input_must_exist(spark):
         read_manifest_series(manifest, stored)
     ok = spark.createDataFrame([(0, "in/c"), (1, " in/c ")], "line_no bigint, line string")
     assert read_manifest_series(ok, stored).count() == 2 * stored.where(F.col("input_name") == "in/c").count()
+
+
+def test_search_opens_only_files_with_a_queried_cell(spark, data_dir, scratch):
+    index = common.shared_index(spark, os.path.join(data_dir, "sf0.01"))
+    compact = ix.compact_index(index, paths.join(scratch, "c"), partitions=150)
+    dims = compact.dims
+    every = compact.cells()
+    # The cells of two far apart series, so that one range over both would hold most cells.
+    ends = every.where("grid_id = 0").orderBy(*dims, "series_id").select("series_id").collect()
+    asked = every.where(F.col("series_id").isin(ends[0][0], ends[-1][0])).select("grid_id", *dims)
+    read = compact.cells(asked)
+    assert len(read.inputFiles()) < len(every.inputFiles()) / 3
+    of = lambda df: sorted(map(tuple, df.join(asked.distinct(), ["grid_id", *dims], "left_semi").collect()))
+    assert of(read) == of(every) and of(read)
+    nowhere = asked.limit(1).withColumn("dim_1", F.lit(10**6))
+    assert compact.cells(nowhere).isEmpty() and compact.cells(nowhere).columns == every.columns
+    assert index.cells(nowhere).count() == every.count()  # no directory: all files are read
