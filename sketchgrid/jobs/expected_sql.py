@@ -559,3 +559,26 @@ coordinates AS (
 SELECT id AS series_id, n::INTEGER AS length, (j // 2)::INTEGER AS grid_id,
        max(CASE WHEN j % 2 = 0 THEN q END) AS dim_1, max(CASE WHEN j % 2 = 1 THEN q END) AS dim_2
 FROM coordinates GROUP BY id, n, j // 2"""
+
+FORECAST_SQL = _WITH_SEARCH + """,
+beginnings AS (
+    SELECT *, list_reduce(head, lambda a, b: a + b) / 192 AS level
+    FROM (SELECT 's' AS side, id, pts, pts[1:192] AS head FROM indexed
+          UNION ALL SELECT 'q', id, pts, pts[1:192] FROM searchable)
+    WHERE list_min(head) <> list_max(head)
+),
+spreads AS (
+    SELECT *, sqrt(list_reduce(list_transform(head, lambda x: (x - level) * (x - level)), lambda a, b: a + b) / 192) AS spread
+    FROM beginnings
+),
+shapes AS (SELECT *, list_transform(head, lambda x: (x - level) / spread) AS shape FROM spreads),
+distances AS (
+    SELECT q.id AS query_id, s.id AS series_id,
+           sqrt(list_reduce(list_transform(q.shape, lambda x, i: (s.shape[i] - x) * (s.shape[i] - x)), lambda a, b: a + b)) AS far
+    FROM shapes q JOIN shapes s ON q.side = 'q' AND s.side = 's'
+),
+nearest AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY far, series_id) AS place FROM distances)
+SELECT query_id, p::INTEGER AS position, any_value(q.level) + any_value(q.spread) * avg((s.pts[p + 1] - s.level) / s.spread) AS forecast,
+       any_value(q.pts[p + 1]) AS actual
+FROM nearest n JOIN shapes q ON q.side = 'q' AND q.id = query_id JOIN shapes s ON s.side = 's' AND s.id = series_id, range(192, 256) r(p)
+WHERE place <= 10 GROUP BY query_id, p"""

@@ -46,6 +46,7 @@ CASES = [
     ("cell_size_sweep", neighbours.cell_size_sweep, X.CELL_SIZE_SWEEP_SQL),
     ("unusual_series", neighbours.unusual_series, X.UNUSUAL_SERIES_SQL),
     ("input_novelty", neighbours.input_novelty, X.INPUT_NOVELTY_SQL),
+    ("forecast_queries", neighbours.forecast_queries, X.FORECAST_SQL),
     ("self_similarity_join", neighbours.self_similarity_join, X.SELF_SIMILARITY_SQL),
     ("similarity_components", neighbours.similarity_components, X.SIMILARITY_COMPONENTS_SQL),
     ("near_duplicate_groups", neighbours.near_duplicate_groups, X.NEAR_DUPLICATE_GROUPS_SQL),
