@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"  # stands for a space inside pieces
 BREAK = "\n"  # parts chunks when the library checks them
-MOST_CHUNKS = 1_000_000
+MOST_CHUNKS = 500_000  # remembered by a worker, in about 120 MB
 LONGEST_KEPT = 64  # characters of a chunk that is worth remembering
 
 codecs.register_error("one-mark-a-byte", lambda e: ("�" * (e.end - e.start), e.end))
