@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sketchgrid import paths
-from sketchgrid.params import SketchParams, validate_search
+from sketchgrid.params import SketchParams, cutoff_for, validate_search
 from sketchgrid.plans import index as ix
-from sketchgrid.plans.search import QuerySide, SearchSide, candidates, prepare_queries, rejected, scored
+from sketchgrid.plans.search import QuerySide, SearchSide, prepare_queries, rejected, scored
 from sketchgrid.streaming.index_append import index_batch_appender
 
 ROWS_DDL = "query_id bigint, series_id bigint, input_name string, votes bigint, distance double, rank int, alert boolean"
@@ -79,7 +79,7 @@ def watch_new_series(index: ix.SeriesIndex, queries: QuerySide, out: str, thresh
     part = ix.SeriesIndex(spark, index.path, index.params, index.matrix, new, index.matrix_source)
     side = SearchSide.from_index(part)
     origin = part.series(widen=False).select("series_id", "input_name", "first_line_no")
-    found = scored(candidates(side, queries, threshold), side, queries).join(origin, "series_id")
+    found = scored(side, queries, cutoff_for(threshold, side.params.num_grids)).join(origin, "series_id")
     nearest = Window.partitionBy("query_id", "first_line_no").orderBy("distance", "series_id")
     found = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k)
     before = _rows(spark, out, [c["attempt"] for c in done[-1:]]).where("not alert").withColumn("first_line_no", F.lit(None).cast("long"))
