@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sketchgrid.operators.search import top_k
 from sketchgrid.operators.sketching import with_stats
-from sketchgrid.operators.vectorized import nearest_in_blocks
+from sketchgrid.operators.blocks import nearest_in_blocks
 
 
 def _beginnings(series: DataFrame, id_col: str, seen: int) -> DataFrame:
