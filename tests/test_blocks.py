@@ -52,7 +52,7 @@ def test_queries_move_only_once_per_block(sides):
 def test_small_blocks_and_missing_cells(sides):
     side, qs = sides["arrow"]
     some = side.cells.where("grid_id % 2 = 0 and series_id % 3 > 0")
-    got = shared_cells_in_blocks(some, qs.cells, side.dims, 6, block_rows=7)
+    got = shared_cells_in_blocks(some, qs.cells, side.dims, block_rows=7)
     want = some.join(qs.cells, ["grid_id", *side.dims]).groupBy("query_id", "series_id").count()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -66,3 +66,14 @@ def test_exact_nearest_with_ties_and_series_that_cannot_be_compared(spark, sides
     total = lambda a, b: float(np.sqrt(np.cumsum((a - b) ** 2)[-1]))
     want = {i: sorted((total(x, q[i]), s) for s, x in z.items())[:5] for i in q}
     assert {i: sorted((r["distance"], r["series_id"]) for r in got if r["query_id"] == i) for i in q} == want
+
+
+def test_rows_that_share_an_id_count_as_in_a_join(spark):
+    # Made-up series that stand twice in both tables.
+    rows = [(i % 20, [float((i % 20 * j * j + j) % 13) for j in range(16)]) for i in range(40)]
+    series, got = spark.createDataFrame(rows, "series_id bigint, points array<double>"), {}
+    for e in ("arrow", "sql"):
+        side = SearchSide.from_series(series, PARAMS, seeded_matrix(12, 16), engine=e)
+        qs = prepare_queries(series.withColumnRenamed("series_id", "query_id"), PARAMS, side.matrix, False, e)
+        got[e] = [sorted(map(tuple, f(side, qs).collect())) for f in (scored, search)]
+    assert got["arrow"] == got["sql"]
