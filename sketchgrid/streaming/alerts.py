@@ -5,8 +5,9 @@ input, every query has its ``k`` nearest candidates among all series indexed so
 a series of that input which is among them gives an alert, with its rank then.
 
 Between batches only each query's k nearest are kept: a later input can only push
-them out.  The new candidates of a query are cut to k per input before they move,
-so a query that very many series resemble holds up nothing.
+them out.  Of a query's new candidates only those move that were among the k nearest
+of their block of series when their input came, so a query that very many series
+resemble holds up nothing.
 
 Alerts follow the index's log, not the stream: each run takes up the index batches
 that no earlier run committed, and commits their names together with its alerts and
@@ -23,7 +24,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,9 +80,7 @@ def watch_new_series(index: ix.SeriesIndex, queries: QuerySide, out: str, thresh
     part = ix.SeriesIndex(spark, index.path, index.params, index.matrix, new, index.matrix_source)
     side = SearchSide.from_index(part)
     origin = part.series(widen=False).select("series_id", "input_name", "first_line_no")
-    found = scored(side, queries, cutoff_for(threshold, side.params.num_grids)).join(origin, "series_id")
-    nearest = Window.partitionBy("query_id", "first_line_no").orderBy("distance", "series_id")
-    found = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k)
+    found = scored(side, queries, cutoff_for(threshold, side.params.num_grids), k, "first_line_no").join(origin, "series_id")
     before = _rows(spark, out, [c["attempt"] for c in done[-1:]]).where("not alert").withColumn("first_line_no", F.lit(None).cast("long"))
     columns = ["query_id", "first_line_no", "distance", "series_id", "votes", "input_name"]
 

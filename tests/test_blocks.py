@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +79,13 @@ def test_rows_that_share_an_id_count_as_in_a_join(spark):
         qs = prepare_queries(series.withColumnRenamed("series_id", "query_id"), PARAMS, side.matrix, False, e)
         got[e] = [sorted(map(tuple, f(side, qs).collect())) for f in (scored, search)]
     assert got["arrow"] == got["sql"]
+
+
+def test_pairs_that_were_nearest_when_they_came(sides):
+    side, qs = sides["arrow"]
+    when = (F.col("series_id") * 7 % 11).alias("came")  # made-up times
+    came = replace(side, series=side.series.select("*", when))
+    found = {tuple(r) for r in scored(came, qs, k=3, since="came").select("query_id", "series_id").collect()}
+    pairs = scored(side, qs).select("query_id", "series_id", "distance", when).collect()
+    want = {(q, s) for q, s, d, t in pairs if sum(p == q and u <= t and (e, r) < (d, s) for p, r, e, u in pairs) < 3}
+    assert want <= found and len(found) < len(pairs)
