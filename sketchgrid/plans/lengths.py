@@ -14,14 +14,14 @@ longer one, so series of all lengths are sketched in one pass.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sketchgrid import paths
 from sketchgrid.functions.series import materialize, mean_expr, std_expr
 from sketchgrid.functions.sketch import dim_names, projection_matrix, seeded_matrix
 from sketchgrid.operators.search import attach_distance, count_votes, filter_candidates, probe_cells, top_k
-from sketchgrid.operators.versions import input_versions, query_versions
+from sketchgrid.operators.versions import chosen_versions, query_versions
 from sketchgrid.operators.vectorized import cells_of_any_length
 from sketchgrid.params import SketchParams, validate_search
 from sketchgrid.plans.index import IndexStateError
@@ -45,11 +45,7 @@ def build_length_index(spark: SparkSession, rows: DataFrame, inputs: DataFrame,
     """
     if paths.has_data(spark, path):
         raise IndexStateError(f"{path} is not empty; an index is built at a new path")
-    versions = input_versions(rows, inputs, None, params.sketch_size)
-    order = Window.partitionBy("series_id").orderBy(F.col("reason").isNotNull(), "first_line_no")
-    chosen = (F.row_number().over(order) == 1) & F.col("reason").isNull()
-    versions = versions.withColumn("status", F.when(chosen, "indexed").otherwise("quarantined"))
-    versions = versions.withColumn("reason", F.when(F.col("status") == "quarantined", F.coalesce("reason", F.lit("superseded"))))
+    versions = chosen_versions(rows, inputs, None, params.sketch_size)
     versions.withColumnRenamed("n_points", "length").write.parquet(paths.join(path, "versions"))
 
     series = length_series(spark, path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sketchgrid import paths
 from sketchgrid.jobs import common
+from sketchgrid.operators.versions import chosen_versions
 from sketchgrid.params import SketchParams
 from sketchgrid.plans import index as ix
 from sketchgrid.plans.search import similarity_search
@@ -224,3 +225,21 @@ def test_search_opens_only_files_with_a_queried_cell(spark, data_dir, scratch):
     nowhere = asked.limit(1).withColumn("dim_1", F.lit(10**6))
     assert compact.cells(nowhere).isEmpty() and compact.cells(nowhere).columns == every.columns
     assert index.cells(nowhere).count() == every.count()  # no directory: all files are read
+
+
+def test_only_series_that_come_again_are_moved(spark, scratch):
+    """Readings of ids that come once cross no exchange, and null ids count as one id."""
+    rows = [(i, "in/a", walk(i)) for i in range(1, 30)] + [(3, "in/b", walk(3)), (None, "in/a", walk(60)), (None, "in/b", walk(60))]
+    path = os.path.join(scratch, "rows")
+    spark.createDataFrame(rows, DDL).write.parquet(path)
+    inputs = spark.createDataFrame([("in/a", 0), ("in/b", 1)], "input_name string, first_line_no bigint")
+    known = spark.createDataFrame([(5,), (77,)], "series_id bigint")
+    versions = chosen_versions(spark.read.parquet(path), inputs, 8, known=known)
+    plan = versions._jdf.queryExecution().executedPlan().toString().splitlines()
+    branches = plan[next(i for i, line in enumerate(plan) if line.endswith("Union")) + 1:]
+    column = branches[0].index(":-")
+    once = branches[:next(i for i, line in enumerate(branches) if line[column:column + 2] == "+-")]
+    assert any("LeftAnti" in line for line in once) and not any("Exchange hashpartitioning" in line for line in once)
+    got = {(r["series_id"], r["input_name"]): (r["status"], r["reason"]) for r in versions.collect()}
+    left_out = {(3, "in/b"): "superseded", (None, "in/b"): "superseded", (5, "in/a"): "already_indexed"}
+    assert got == {r[:2]: ("quarantined", left_out[r[:2]]) if r[:2] in left_out else ("indexed", None) for r in rows}
