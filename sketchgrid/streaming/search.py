@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sketchgrid import paths
 from sketchgrid.operators.versions import query_versions
 from sketchgrid.plans.index import SeriesIndex
-from sketchgrid.plans.search import SearchSide, prepare_queries, search
+from sketchgrid.plans.search import SearchSide, narrowed, prepare_queries, search
 
 RESULT_DDL = "query_id bigint, series_id bigint, votes bigint, distance double, rank int"
 COMMIT_DDL = "batch_id bigint, attempt string"
@@ -77,7 +77,7 @@ def search_batch_answerer(spark: SparkSession, index: SeriesIndex, out: str, thr
         ).parquet(paths.join(out, "rejected", f"attempt={attempt}"))
         ok = versions.where(F.col("reason").isNull()).select("query_id", "points")
         qs = prepare_queries(ok, side.params, side.matrix, validate=False)
-        search(side, qs, threshold, k).write.mode("error").parquet(paths.join(out, "answers", f"attempt={attempt}"))
+        search(narrowed(side, qs, threshold), qs, threshold, k).write.mode("error").parquet(paths.join(out, "answers", f"attempt={attempt}"))
         spark.createDataFrame([(batch_id, attempt)], COMMIT_DDL).coalesce(1).write.mode("append").parquet(
             paths.join(out, "commits")
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sketchgrid.operators.search import collect_neighbors
 from sketchgrid.operators.sketching import sketch_series
 from sketchgrid.params import SketchParams
-from sketchgrid.plans.search import SearchSide, prepare_queries, raw_scored_pairs, search, votes
+from sketchgrid.plans.search import SearchSide, candidates, narrowed, prepare_queries, raw_scored_pairs, search, votes
 
 MATRIX = [[1, 1, -1, -1], [1, -1, 1, -1], [1, 1, 1, -1], [-1, 1, 1, 1]]
 PARAMS = SketchParams(sketch_size=4, grid_dim=2, cell_size=2.0, length=4, seed=0)
@@ -122,3 +122,12 @@ def test_empty_result_keeps_its_schema(spark):
     out = search(side, qs, 1.0, 10)
     assert out.columns == ["query_id", "series_id", "votes", "distance", "rank"]
     assert out.count() == 0
+
+
+def test_a_narrowed_search_reads_candidates_only_and_finds_the_same(spark):
+    side, qs = _sides(spark, "arrow", queries=[(5, [1.0, 2.0, 4.0, 8.0])])
+    few = narrowed(side, qs, 0.5)
+    wanted = {r["series_id"] for r in candidates(side, qs, 0.5).collect()}
+    assert {r["series_id"] for r in few.series.collect()} == wanted == {r["series_id"] for r in few.cells.collect()}
+    assert len(wanted) < side.series.count()
+    assert sorted(search(few, qs, 0.5, 10).collect()) == sorted(search(side, qs, 0.5, 10).collect())
